@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on. Timestamps in the lake are UTC, so calendar
 # years and months must be taken in UTC; AQE coalesces the small shuffles of
@@ -44,3 +44,28 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    try:
+        checkpoint_dir(spark)
+        return True
+    except RuntimeError:
+        return False
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once and return a DataFrame reading the stored result.
+
+    Used for small derived tables that a job reads several times (parsed
+    manifests, zone indexes), so their expressions are planned and evaluated
+    once. With a shared checkpoint folder the result is written there, which
+    cuts the lineage and survives lost executors; otherwise it is persisted
+    to memory and disk.
+    """
+    if has_checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
