@@ -89,20 +89,20 @@ def join_pixel_map(df: DataFrame, pixel_map: DataFrame, grid: Grid = LAKE_GRID,
 
 
 def zone_cells(zones: DataFrame, cell: float) -> DataFrame:
-    """Index of (cx, cy) cells covered by each zone's box, each with the
-    zone's edges whose y-range meets that cell's latitude band."""
+    """Index of (_cell_x, _cell_y) cells covered by each zone's box, each with
+    the zone's edges whose y-range meets that cell's latitude band."""
     e = zone_edges(zones)
     c = repr(cell)
     exploded = e.select(
         "zone_uid", "bbox", "edges",
-        F.explode(F.expr(f"sequence(cast(floor(bbox.xmin / {c}) as int), cast(floor(bbox.xmax / {c}) as int))")).alias("cx"),
+        F.explode(F.expr(f"sequence(cast(floor(bbox.xmin / {c}) as int), cast(floor(bbox.xmax / {c}) as int))")).alias("_cell_x"),
     ).select(
-        "zone_uid", "bbox", "edges", "cx",
-        F.explode(F.expr(f"sequence(cast(floor(bbox.ymin / {c}) as int), cast(floor(bbox.ymax / {c}) as int))")).alias("cy"),
+        "zone_uid", "bbox", "edges", "_cell_x",
+        F.explode(F.expr(f"sequence(cast(floor(bbox.ymin / {c}) as int), cast(floor(bbox.ymax / {c}) as int))")).alias("_cell_y"),
     )
     return exploded.select(
-        "zone_uid", "cx", "cy", "bbox",
-        F.expr(f"filter(edges, _e -> _e.y2 >= cy * {c} AND _e.y1 <= (cy + 1) * {c})").alias("edges"),
+        F.col("zone_uid").alias("_zone_uid"), "_cell_x", "_cell_y", F.col("bbox").alias("_bbox"),
+        F.expr(f"filter(edges, _e -> _e.y2 >= _cell_y * {c} AND _e.y1 <= (_cell_y + 1) * {c})").alias("_edges"),
     )
 
 
@@ -120,16 +120,16 @@ def assign_points(points: DataFrame, zones: DataFrame, x: str = "x", y: str = "y
     shuffled; otherwise both sides shuffle on the cell key and AQE splits a
     hot cell.
     """
-    idx = zone_cells(zones, cell).withColumnRenamed("zone_uid", "_zone_uid")
+    idx = zone_cells(zones, cell)
     if idx.count() <= BROADCAST_MAX_CELLS:
         idx = F.broadcast(idx)
-    px, py = F.col(x), F.col(y)
+    px, py = points[x], points[y]
     cond = (
-        (F.floor(px / F.lit(cell)).cast("int") == idx["cx"])
-        & (F.floor(py / F.lit(cell)).cast("int") == idx["cy"])
-        & (px >= idx["bbox.xmin"]) & (px <= idx["bbox.xmax"])
-        & (py >= idx["bbox.ymin"]) & (py <= idx["bbox.ymax"])
-        & F.expr(G.contains_sql("edges", x, y))
+        (F.floor(px / F.lit(cell)).cast("int") == idx["_cell_x"])
+        & (F.floor(py / F.lit(cell)).cast("int") == idx["_cell_y"])
+        & (px >= idx["_bbox.xmin"]) & (px <= idx["_bbox.xmax"])
+        & (py >= idx["_bbox.ymin"]) & (py <= idx["_bbox.ymax"])
+        & F.expr(G.contains_sql("_edges", f"`{x}`", f"`{y}`"))
     )
     out = points.join(idx, cond, how)
-    return out.drop("cx", "cy", "bbox", "edges").withColumnRenamed("_zone_uid", "zone_uid")
+    return out.drop("_cell_x", "_cell_y", "_bbox", "_edges").withColumnRenamed("_zone_uid", "zone_uid")
