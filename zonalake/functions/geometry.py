@@ -154,3 +154,27 @@ def planar_perimeter_sql(geom: str = "geom") -> str:
 
 def haversine_perimeter_sql(geom: str = "geom") -> str:
     return polygon_measure_sql(geom, ring_haversine_length_sql, False)
+
+
+def segments_touch_sql(e1: str, e2: str) -> str:
+    """True when two segments (struct x1, y1, x2, y2) share at least one point,
+    touching and collinear overlap included."""
+    def orient(ax, ay, bx, by, cx, cy):
+        return f"signum(({bx} - {ax}) * ({cy} - {ay}) - ({by} - {ay}) * ({cx} - {ax}))"
+    a = (f"{e1}.x1", f"{e1}.y1", f"{e1}.x2", f"{e1}.y2")
+    c = (f"{e2}.x1", f"{e2}.y1", f"{e2}.x2", f"{e2}.y2")
+    o1 = orient(a[0], a[1], a[2], a[3], c[0], c[1])
+    o2 = orient(a[0], a[1], a[2], a[3], c[2], c[3])
+    o3 = orient(c[0], c[1], c[2], c[3], a[0], a[1])
+    o4 = orient(c[0], c[1], c[2], c[3], a[2], a[3])
+    boxes = (f"greatest(least({a[0]}, {a[2]}), least({c[0]}, {c[2]})) <= least(greatest({a[0]}, {a[2]}), greatest({c[0]}, {c[2]})) "
+             f"AND greatest(least({a[1]}, {a[3]}), least({c[1]}, {c[3]})) <= least(greatest({a[1]}, {a[3]}), greatest({c[1]}, {c[3]}))")
+    return f"(({o1}) * ({o2}) <= 0 AND ({o3}) * ({o4}) <= 0 AND {boxes})"
+
+
+def polygons_share_point_sql(edges_a: str, edges_b: str, first_a: str, first_b: str) -> str:
+    """True when two polygons, given as edge arrays and a first vertex each,
+    share a point: their boundaries touch or cross, or one lies inside the other."""
+    return (f"(exists({edges_a}, _ea -> exists({edges_b}, _eb -> {segments_touch_sql('_ea', '_eb')})) "
+            f"OR {contains_sql(edges_b, first_a + '.x', first_a + '.y')} "
+            f"OR {contains_sql(edges_a, first_b + '.x', first_b + '.y')})")
