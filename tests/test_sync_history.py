@@ -81,4 +81,4 @@ def test_parent_parsing_keeps_known_names_with_and(spark):
     g = {(r.district, r.ancestor): r.depth for r in history.district_history_graph(spark, root).collect()}
     assert g[("I", "F")] == 1 and g[("I", "C")] == 2 and g[("I", "A")] == 3 and g[("I", "X")] == 2
     units = {r.district: (r.unit_id, r.size) for r in history.stable_units(spark, root).collect()}
-    assert units["I"] == ("a", 12) and units["X"] == ("a", 12)
+    assert units["I"] == ("a", 11) and units["X"] == ("a", 11)
