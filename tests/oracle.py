@@ -3,6 +3,7 @@ compare its rows with a Spark result."""
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -32,8 +33,17 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        # DuckDB hands dates to pandas as midnight timestamps.
+        return v.date() if v.time() == datetime.time(0) and v.tzinfo is None else v
+    if hasattr(v, "tolist"):
+        return _norm(v.tolist())
     if hasattr(v, "item"):
         return _norm(v.item())
+    if isinstance(v, (list, tuple)):
+        return [_norm(x) for x in v]
     return v
 
 
@@ -49,4 +59,5 @@ def assert_same_rows(left: pd.DataFrame, right: pd.DataFrame, key: list[str], re
             if isinstance(a2, float) and isinstance(b2, float):
                 assert math.isclose(a2, b2, rel_tol=rel, abs_tol=1e-6), (c, i, a, b)
             else:
-                assert a2 == b2 or (pd.isna(a2) and pd.isna(b2)), (c, i, a, b)
+                assert a2 == b2 or (a2 is None and b2 is None) or (
+                    not isinstance(a2, list) and pd.isna(a2) and pd.isna(b2)), (c, i, a, b)
