@@ -39,3 +39,8 @@ def small_root():
 @pytest.fixture()
 def out_dir():
     return tempfile.mkdtemp(prefix="zonalake-out-")
+
+
+@pytest.fixture(scope="session")
+def odd_root():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
