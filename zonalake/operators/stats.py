@@ -1,27 +1,92 @@
-"""Zone statistics over pixel values."""
+"""Zone statistics over pixel values.
+
+Means, sums, extremes, deviations and counts combine map-side. The exact
+median does not: Spark's `median` keeps every value of a group in one task,
+which a district-year of a daily product on a fine grid can overflow.
+`bracketed_median` finds it by selection instead:
+
+1. Per group, the count and two approximate quantiles (a bounded sketch,
+   combined map-side) that bracket the middle ranks.
+2. Per group, the number of values below the bracket and the values inside
+   it (a small fraction of the group) are aggregated; the middle ranks are
+   then read from the sorted bracket.
+3. Groups where the sketch missed (the check of step 2 fails) take Spark's
+   exact median over their own values only. This pass runs only when some
+   group missed.
+
+The per-group tables of steps 1 and 2 (one row per group) are materialised,
+so the bracket table is broadcast after its rows are counted and the miss
+check costs nothing. The result equals the exact median (the mean of the
+middle two for even counts) for every group.
+
+Use it where a group grows with the observations (all values of a district
+and year); where a group is bounded by the grid (one value per pixel), the
+direct median of `zone_year_stats` is cheaper.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonalake.operators.sizing import bounded_broadcast
+from zonalake.session import materialize
 
-def zone_year_stats(values: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
-    """mean, exact median, sum, min, max, population std and count per key.
+# Sketch accuracy of the bracket; about 4 / accuracy of a group is collected.
+MEDIAN_ACCURACY = 10_000
+
+
+def _stat_columns(v: Column) -> list[Column]:
+    return [F.avg(v).alias("mean"), F.sum(v).alias("sum"), F.min(v).alias("min"), F.max(v).alias("max"),
+            F.stddev_pop(v).alias("std"), F.count(v).alias("n")]
 
-    `median` is Spark's exact percentile: it keeps a value-to-count map per
-    group, whose size is bounded by the group's pixels and dates.
-    """
+
+def bracketed_median(values: DataFrame, keys: list[str], value: str = "value",
+                     accuracy: int = MEDIAN_ACCURACY, extra: list[Column] | None = None,
+                     margin: float | None = None) -> DataFrame:
+    """keys..., median and the `extra` aggregates: the exact median of
+    `value` per group, computed without gathering whole groups. The bracket
+    spans the quantiles 0.5 -/+ `margin` (default twice the sketch's rank
+    error, 2 / accuracy)."""
     v = F.col(value)
-    return values.groupBy(*keys).agg(
-        F.avg(v).alias("mean"),
-        F.median(v).alias("median"),
-        F.sum(v).alias("sum"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
-        F.stddev_pop(v).alias("std"),
-        F.count(v).alias("n"),
-    )
+    vals = values.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull())
+    eps = 2.0 / accuracy if margin is None else margin
+    brackets = vals.groupBy(*keys).agg(
+        F.percentile_approx("_v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_q"))
+    brackets = materialize(brackets.select(*keys, F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi")))
+    tagged = vals.join(bounded_broadcast(brackets), keys)
+    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+    agg = tagged.groupBy(*keys).agg(
+        F.count("*").alias("_n"),
+        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
+        F.array_sort(F.collect_list(F.when(inside, F.col("_v")))).alias("_in"),
+        *(extra or []))
+    k1 = F.floor((F.col("_n") - 1) / 2)
+    k2 = F.floor(F.col("_n") / 2)
+    ok = (F.col("_below") <= k1) & (F.col("_below") + F.size("_in") > k2)
+    picked = (F.element_at("_in", (k1 - F.col("_below") + 1).cast("int"))
+              + F.element_at("_in", (k2 - F.col("_below") + 1).cast("int"))) / 2
+    done = materialize(agg.withColumn("_ok", ok).withColumn("median", F.when(F.col("_ok"), picked)).drop("_in"))
+    missed = done.where(~F.col("_ok")).select(*keys)
+    if missed.limit(1).count() == 0:
+        return done.drop("_n", "_below", "_ok")
+    redo = vals.join(bounded_broadcast(missed), keys, "left_semi").groupBy(*keys).agg(
+        F.median("_v").alias("_exact"))
+    out = done.join(redo, keys, "left").withColumn("median", F.coalesce("median", "_exact"))
+    return out.drop("_n", "_below", "_ok", "_exact")
+
+
+def zone_year_stats(values: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
+    """mean, exact median, sum, min, max, population std and count per key,
+    for groups bounded by the grid (Spark's exact median gathers a group)."""
+    v = F.col(value)
+    return values.groupBy(*keys).agg(F.median(v).alias("median"), *_stat_columns(v))
+
+
+def observation_stats(values: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
+    """The same statistics for groups that grow with the observations; the
+    median is found by selection (`bracketed_median`)."""
+    return bracketed_median(values, keys, value, extra=_stat_columns(F.col("_v")))
 
 
 def ols_slope(x: str, y: str):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonalake.functions.grid import LAKE_GRID
+from zonalake.operators.sizing import bounded_broadcast
 from zonalake.operators.zones import join_pixel_map
 from zonalake.plans.common import clean_product, pixel_map, table, zones_of
 
@@ -86,7 +87,7 @@ def risk_index(spark: SparkSession, root: str) -> DataFrame:
     f = table(spark, root, "risk_factors").withColumn(
         "_p", F.col("vulnerability") * F.col("hazard") * F.col("exposure"))
     top = f.groupBy("unit_kind").agg(F.max("_p").alias("_max"))
-    j = f.join(F.broadcast(top), "unit_kind")
+    j = f.join(bounded_broadcast(top), "unit_kind")
     risk = F.when(F.col("_max") == 0, 0.0).otherwise(F.col("_p") / F.col("_max"))
     j = j.withColumn("risk", risk)
     return j.select(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from zonalake.operators.sizing import bounded_broadcast
 from zonalake.plans.common import table, zones_of
 from zonalake.session import materialize
 
@@ -281,7 +282,7 @@ def events_by_zone_period(spark: SparkSession, root: str) -> DataFrame:
         F.col("_dn") != "")
     zones = zones_of(spark, root).select("zone_uid", F.lower(_trim(F.col("zone_name"))).alias("_dn"),
                                          F.lower(_trim(F.col("state_name"))).alias("_st"))
-    hits = names.join(F.broadcast(zones), ["_dn", "_st"]).select("zone_uid", "event_id", "cause", "start_date", "end_date")
+    hits = names.join(bounded_broadcast(zones), ["_dn", "_st"]).select("zone_uid", "event_id", "cause", "start_date", "end_date")
     hits = hits.distinct()
     years = hits.select("*", F.explode(F.sequence(F.year("start_date"), F.year("end_date"))).alias("year"))
     clipped = years.select(

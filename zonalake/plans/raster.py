@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from zonalake.functions.grid import LAKE_GRID
 from zonalake.operators.pixels import NODATA_FILL, valid_value
-from zonalake.operators.stats import ols_slope, zone_year_stats
+from zonalake.operators.sizing import bounded_broadcast
+from zonalake.operators.stats import observation_stats, ols_slope, zone_year_stats
 from zonalake.operators.zones import join_pixel_map
 from zonalake.plans.common import clean_product, pixel_map, table, zones_of
 
@@ -32,7 +33,7 @@ def zonal_stats(spark: SparkSession, root: str, product: str = "ndvi_16day") ->
     """Statistics of all clean values of a product per 2011 district and year."""
     clean = clean_product(spark, root, product).select("px", "py", "year", "value")
     zoned = join_pixel_map(clean, pixel_map(spark, root))
-    return zone_year_stats(zoned, ["zone_uid", "year"]).select(
+    return observation_stats(zoned, ["zone_uid", "year"]).select(
         "zone_uid", "year", "mean", "median", "min", "max", "std", "n"
     )
 
@@ -54,7 +55,7 @@ def radiance_panel(spark: SparkSession, root: str) -> DataFrame:
     zoned = join_pixel_map(annual, pixel_map(spark, root))
     stats = zone_year_stats(zoned, ["zone_uid", "year"])
     codes = zones_of(spark, root).select("zone_uid", "zone_code")
-    return stats.join(F.broadcast(codes), "zone_uid").select(
+    return stats.join(bounded_broadcast(codes), "zone_uid").select(
         "zone_uid", "zone_code", "year", "mean", "median", "sum", "min", "max", "std",
         F.col("n").alias("valid_pixel_count"),
         F.log1p("mean").alias("log1p_mean"),
@@ -118,7 +119,7 @@ def panel_change(spark: SparkSession, root: str) -> DataFrame:
     """Year-on-year change of district mean radiance and its rank within the state."""
     panel = radiance_panel(spark, root).select("zone_uid", "year", "mean")
     states = zones_of(spark, root).select("zone_uid", "state_code")
-    p = panel.join(F.broadcast(states), "zone_uid")
+    p = panel.join(bounded_broadcast(states), "zone_uid")
     w = Window.partitionBy("zone_uid").orderBy("year")
     p = p.withColumn("_prev_year", F.lag("year").over(w)).withColumn("_prev", F.lag("mean").over(w))
     p = p.withColumn("change", F.when(F.col("_prev_year") == F.col("year") - 1, F.col("mean") - F.col("_prev")))
