@@ -178,3 +178,30 @@ def test_geotiff_pixels_on_grid(spark, tmp_path):
     assert got == [(0, 1, 1.5), (1, 0, 4.0)]
     boxed = read_geotiff(spark, str(tmp_path), grid, bbox=(68.06, 8.0, 68.2, 8.05))
     assert [(r.px, r.py) for r in boxed.collect()] == [(1, 0)]
+
+
+def test_bad_files_go_to_rejects(spark, tmp_path):
+    from zonalake.sources.geotiff import geotiff_rejects
+    from zonalake.sources.kml import kml_rejects
+    from zonalake.sources.shapefile import read_shapefiles, shapefile_rejects
+    from zonalake.sources.topojson import topojson_rejects
+    grid = Grid(68.0, 8.0, 0.05, 0.05, 640, 400)
+    # Made-up damaged files: a truncated TIFF, a shapefile whose record runs
+    # past the end, a topology that is not JSON and a placemark left open.
+    good = _tiny_tiff([[1.0]], 68.0, 8.05, 0.05, "-9999")
+    (tmp_path / "ok.tif").write_bytes(good)
+    (tmp_path / "cut.tif").write_bytes(good[:12])
+    assert [r.value for r in read_geotiff(spark, str(tmp_path), grid).collect()] == [1.0]
+    assert [r.path.rsplit("/", 1)[1] for r in geotiff_rejects(spark, str(tmp_path)).collect()] == ["cut.tif"]
+    shp = struct.pack(">7i", 9994, 0, 0, 0, 0, 0, 60) + struct.pack("<2i", 1000, 5) + b"\0" * 64
+    shp += struct.pack(">ii", 1, 100) + struct.pack("<i", 5) + b"\0" * 10
+    (tmp_path / "broken.shp").write_bytes(shp)
+    assert read_shapefiles(spark, str(tmp_path)).count() == 0
+    assert shapefile_rejects(spark, str(tmp_path)).count() == 1
+    (tmp_path / "t.topo.json").write_text('{"type":"Topology", "arcs": [')
+    assert topojson_rejects(spark, str(tmp_path), "*.json").count() == 1
+    (tmp_path / "w.kml").write_text('<kml><Document><Placemark><name>a</name><Point><coordinates>1,2'
+                                    '</coordinates></Point></Placemark><Placemark><name>b</name><Point>'
+                                    '</Document></kml>')
+    assert [r.name for r in read_kml(spark, str(tmp_path)).collect()] == ["a"]
+    assert kml_rejects(spark, str(tmp_path)).count() == 1

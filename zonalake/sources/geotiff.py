@@ -38,7 +38,7 @@ SAMPLE_FORMAT, MODEL_PIXEL_SCALE, MODEL_TIEPOINT, GDAL_NODATA = 339, 33550, 3392
 _TYPES = {1: "B", 2: "s", 3: "H", 4: "I", 5: "II", 6: "b", 7: "B", 8: "h", 9: "i", 10: "ii", 11: "f", 12: "d"}
 _SIZES = {1: 1, 2: 1, 3: 2, 4: 4, 5: 8, 6: 1, 7: 1, 8: 2, 9: 4, 10: 8, 11: 4, 12: 8}
 
-PIXEL_SCHEMA = "path string, page int, date_time string, px int, py int, value double"
+PIXEL_SCHEMA = "path string, page int, date_time string, px int, py int, value double, error string"
 
 
 def _tags(buf: bytes, order: str, off: int) -> tuple[dict, int]:
@@ -125,21 +125,33 @@ def decode_tiff(path: str, buf: bytes, grid: Grid, bbox=None):
         page += 1
 
 
+_NAMES = ["path", "page", "date_time", "px", "py", "value", "error"]
+
+
 def _decode_batches(batches: Iterator[pa.RecordBatch], grid: Grid, bbox) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            for page, stamp, px, py, v in decode_tiff(path, content, grid, bbox):
+            try:
+                blocks = list(decode_tiff(path, content, grid, bbox))
+            except (ValueError, KeyError, IndexError, struct.error, zlib.error) as exc:
+                # A file that cannot be decoded becomes one reject row.
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([path]), pa.array([None], pa.int32()), pa.array([None], pa.string()),
+                     pa.array([None], pa.int32()), pa.array([None], pa.int32()), pa.array([None], pa.float64()),
+                     pa.array([f"{type(exc).__name__}: {exc}"])], names=_NAMES)
+                continue
+            for page, stamp, px, py, v in blocks:
                 n = len(v)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([path] * n, pa.string()), pa.array(np.full(n, page, np.int32)),
-                     pa.array([stamp] * n, pa.string()), pa.array(px), pa.array(py), pa.array(v)],
-                    names=["path", "page", "date_time", "px", "py", "value"])
+                     pa.array([stamp] * n, pa.string()), pa.array(px), pa.array(py), pa.array(v),
+                     pa.nulls(n, pa.string())], names=_NAMES)
 
 
-def read_geotiff(spark: SparkSession, path: str, grid: Grid = LAKE_GRID,
-                 bbox: tuple[float, float, float, float] | None = None, glob: str | None = "*.tif") -> DataFrame:
-    """path, page, date_time, px, py, value: every valid pixel of every
-    GeoTIFF under `path`, placed on `grid`."""
+def decode_geotiffs(spark: SparkSession, path: str, grid: Grid = LAKE_GRID,
+                    bbox: tuple[float, float, float, float] | None = None, glob: str | None = "*.tif") -> DataFrame:
+    """Pixels and rejects of every GeoTIFF under `path`: pixel rows have a
+    null `error`; a file that cannot be decoded gives one row with its error."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -147,6 +159,18 @@ def read_geotiff(spark: SparkSession, path: str, grid: Grid = LAKE_GRID,
     return files.mapInArrow(lambda it: _decode_batches(it, grid, bbox), PIXEL_SCHEMA)
 
 
+def read_geotiff(spark: SparkSession, path: str, grid: Grid = LAKE_GRID,
+                 bbox: tuple[float, float, float, float] | None = None, glob: str | None = "*.tif") -> DataFrame:
+    """path, page, date_time, px, py, value: every valid pixel of every
+    readable GeoTIFF under `path`, placed on `grid`."""
+    return decode_geotiffs(spark, path, grid, bbox, glob).where(F.col("error").isNull()).drop("error")
+
+
+def geotiff_rejects(spark: SparkSession, path: str, glob: str | None = "*.tif") -> DataFrame:
+    """path, error of every GeoTIFF under `path` that cannot be decoded."""
+    return decode_geotiffs(spark, path, LAKE_GRID, None, glob).where(F.col("error").isNotNull()).select("path", "error")
+
+
 def tiff_timestamp(date_time):
     """TIFF DateTime text ("YYYY:MM:DD HH:MM:SS") as a timestamp column."""
     return F.to_timestamp(date_time, "yyyy:MM:dd HH:mm:ss")

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonalake.session import materialize
+
 _COORDS = "struct<coordinates: string>"
 _POLYGON = (f"struct<outerBoundaryIs: struct<LinearRing: {_COORDS}>, "
             f"innerBoundaryIs: array<struct<LinearRing: {_COORDS}>>>")
@@ -23,7 +25,8 @@ PLACEMARK_SCHEMA = (
     "ExtendedData struct<Data: array<struct<_name: string, value: string>>, "
     "SchemaData: array<struct<_schemaUrl: string, SimpleData: array<struct<_name: string, _VALUE: string>>>>>, "
     f"Point {_COORDS}, LineString {_COORDS}, Polygon {_POLYGON}, "
-    f"MultiGeometry struct<Point: array<{_COORDS}>, LineString: array<{_COORDS}>, Polygon: array<{_POLYGON}>>"
+    f"MultiGeometry struct<Point: array<{_COORDS}>, LineString: array<{_COORDS}>, Polygon: array<{_POLYGON}>>, "
+    "_corrupt_record string"
 )
 
 
@@ -64,13 +67,29 @@ def placemark_props() -> Column:
     return F.expr(f"map_from_entries(transform({first}, _e -> struct(_e.k, _e.v)))")
 
 
-def read_kml(spark: SparkSession, path: str, glob: str | None = "*.kml") -> DataFrame:
-    """source, placemark_no, feature_id, name, description, props, geom for
-    every placemark of every KML file under `path`."""
-    reader = spark.read.format("xml").option("rowTag", "Placemark").option("recursiveFileLookup", True)
+def _placemarks(spark: SparkSession, path: str, glob: str | None) -> DataFrame:
+    reader = (spark.read.format("xml").option("rowTag", "Placemark").option("recursiveFileLookup", True)
+              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record"))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    raw = reader.schema(PLACEMARK_SCHEMA).load(path).select("*", F.col("_metadata.file_path").alias("source"))
+    return reader.schema(PLACEMARK_SCHEMA).load(path).select("*", F.col("_metadata.file_path").alias("source"))
+
+
+def kml_rejects(spark: SparkSession, path: str, glob: str | None = "*.kml") -> DataFrame:
+    """source, feature_id, record: placemarks whose XML cannot be parsed.
+
+    Spark answers a query on the corrupt-record column only from stored
+    parse results, so the few columns needed are materialised first."""
+    raw = materialize(_placemarks(spark, path, glob).select(
+        "source", F.col("_id").alias("feature_id"), "name", "_corrupt_record"))
+    return raw.where(F.col("_corrupt_record").isNotNull()).select(
+        "source", "feature_id", F.col("_corrupt_record").alias("record"))
+
+
+def read_kml(spark: SparkSession, path: str, glob: str | None = "*.kml") -> DataFrame:
+    """source, feature_id, name, description, props, geom for every
+    well-formed placemark of every KML file under `path`."""
+    raw = _placemarks(spark, path, glob).where(F.col("_corrupt_record").isNull())
     return raw.select(
         "source", F.col("_id").alias("feature_id"), F.trim("name").alias("name"),
         F.trim("description").alias("description"), placemark_props().alias("props"),

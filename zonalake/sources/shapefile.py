@@ -33,8 +33,9 @@ SIDECARS = ("shp", "dbf", "prj", "cpg", "shx")
 _NULL, _POINT, _LINE, _POLYGON, _MPOINT = 0, 1, 3, 5, 8
 FEATURE_SCHEMA = (
     "source string, record_no int, crs_wkt string, props map<string, string>, "
-    "geom struct<kind: string, parts: array<array<array<struct<x: double, y: double>>>>>"
+    "geom struct<kind: string, parts: array<array<array<struct<x: double, y: double>>>>>, error string"
 )
+_NAMES = ["source", "record_no", "crs_wkt", "props", "geom", "error"]
 
 
 def _expand_zips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,19 +168,40 @@ def _decode_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             except LookupError:
                 encoding = "latin-1"
             b = _Builder()
-            nums = _shp_records(shp, b)
-            attrs = _dbf_rows(dbf, encoding)
+            try:
+                nums = _shp_records(shp, b)
+                attrs = _dbf_rows(dbf, encoding)
+            except (ValueError, IndexError, struct.error) as exc:
+                # A set whose files cannot be decoded becomes one reject row.
+                empty = _Builder()
+                empty.end_geom(None)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([source]), pa.array([None], pa.int32()), pa.array([None], pa.string()),
+                     pa.array([None], pa.map_(pa.string(), pa.string())), empty.array(),
+                     pa.array([f"{type(exc).__name__}: {exc}"])], names=_NAMES)
+                continue
             props = [list(attrs[i].items()) if i < len(attrs) else None for i in range(len(nums))]
             wkt = prj.decode("latin-1").strip() if prj else None
             n = len(nums)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([source] * n, pa.string()), pa.array(nums, pa.int32()), pa.array([wkt] * n, pa.string()),
-                 pa.array(props, pa.map_(pa.string(), pa.string())), b.array()],
-                names=["source", "record_no", "crs_wkt", "props", "geom"])
+                 pa.array(props, pa.map_(pa.string(), pa.string())), b.array(), pa.nulls(n, pa.string())],
+                names=_NAMES)
+
+
+def decode_shapefiles(spark: SparkSession, path: str) -> DataFrame:
+    """Records and rejects of every shapefile set under `path`: record rows
+    have a null `error`; a set that cannot be decoded gives one row with it."""
+    return shapefile_sets(spark, path).mapInArrow(_decode_sets, FEATURE_SCHEMA)
 
 
 def read_shapefiles(spark: SparkSession, path: str) -> DataFrame:
     """source, record_no, crs_wkt, crs, props, geom for every record of every
-    shapefile set (loose or zipped) under `path`, in the set's own CRS."""
-    feats = shapefile_sets(spark, path).mapInArrow(_decode_sets, FEATURE_SCHEMA)
+    readable shapefile set (loose or zipped) under `path`, in its own CRS."""
+    feats = decode_shapefiles(spark, path).where(F.col("error").isNull())
     return feats.select("source", "record_no", "crs_wkt", crs_from_wkt(F.col("crs_wkt")).alias("crs"), "props", "geom")
+
+
+def shapefile_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """source, error of every shapefile set under `path` that cannot be decoded."""
+    return decode_shapefiles(spark, path).where(F.col("error").isNotNull()).select("source", "error")

@@ -72,7 +72,7 @@ def geometry_refs(docs: DataFrame) -> DataFrame:
 def read_topojson(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """source, object, feature_id, props, geom: the geometries of every
     topology file under `path`, rebuilt from their arcs."""
-    docs = read_topology_files(spark, path, glob)
+    docs = read_topology_files(spark, path, glob).where(F.col("doc.type") == "Topology")
     arcs = decode_arcs(docs)
     refs, feats = geometry_refs(docs)
     refs = refs.withColumn("arc_id", F.when(F.col("ref") >= 0, F.col("ref")).otherwise(-F.col("ref") - 1).cast("int"))
@@ -92,3 +92,10 @@ def read_topojson(spark: SparkSession, path: str, glob: str | None = None) -> Da
     geoms = geoms.select("source", "object", "geom_no", parts.alias("_parts"))
     return feats.join(geoms, ["source", "object", "geom_no"]).select(
         "source", "object", "feature_id", "props", F.struct(F.col("kind"), F.col("_parts").alias("parts")).alias("geom"))
+
+
+def topojson_rejects(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """source, error of every file under `path` that is not a topology."""
+    docs = read_topology_files(spark, path, glob)
+    return docs.where(F.col("doc").isNull() | (F.col("doc.type") != "Topology") | F.col("doc.type").isNull()).select(
+        "source", F.lit("not a TopoJSON topology").alias("error"))
