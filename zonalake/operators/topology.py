@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, IntegerType
 
+from zonalake.functions import geometry as G
+
 _RING_KEYS = ["part", "ring"]
 
 
@@ -152,6 +154,31 @@ def assemble_rings(arcs: DataFrame, key: str, by: list[str] | None = None) -> Da
     return polys.select(*by, key, F.struct(F.lit("polygon").alias("kind"), parts.alias("parts")).alias("geom"))
 
 
+def shared_borders(layer: DataFrame, key: str, by: list[str] | None = None, geom: str = "geom") -> DataFrame:
+    """by..., key_a, key_b, border_km, border_deg: every pair of
+    polygons (key_a < key_b) that share at least one arc, with the summed
+    length of the arcs they share.
+
+    Both copies of a shared arc are equal in canonical form, so grouping by
+    the arc finds its owners; an arc has at most a few owners (two in a
+    tiling), so no group grows with the layer.
+    """
+    by = by or []
+    arcs = ring_arcs(layer, key, by, geom).select(*by, key, "verts")
+    owners = arcs.groupBy(*by, "verts").agg(F.array_sort(F.collect_set(key)).alias("_k"))
+    pairs = owners.where(F.size("_k") > 1).select(
+        *by, "verts", F.explode(F.expr("flatten(transform(sequence(0, size(_k) - 2), _i -> "
+                                       "transform(slice(_k, _i + 2, size(_k)), _j -> named_struct('a', _k[_i], 'b', _j))))"
+                                       )).alias("_p"))
+    seg = "sequence(0, size(verts) - 2)"
+    km = (f"aggregate({seg}, 0D, (_acc, _i) -> _acc + "
+          f"{G.haversine_sql('verts[_i].x', 'verts[_i].y', 'verts[_i + 1].x', 'verts[_i + 1].y')})")
+    deg = (f"aggregate({seg}, 0D, (_acc, _i) -> _acc + "
+           "sqrt(pow(verts[_i + 1].x - verts[_i].x, 2) + pow(verts[_i + 1].y - verts[_i].y, 2)))")
+    return pairs.groupBy(*by, F.col("_p.a").alias(f"{key}_a"), F.col("_p.b").alias(f"{key}_b")).agg(
+        F.sum(F.expr(km)).alias("border_km"), F.sum(F.expr(deg)).alias("border_deg"))
+
+
 def vertex_count(geom: str = "geom") -> Column:
     return F.expr(f"aggregate(flatten({geom}.parts), 0, (_acc, _r) -> _acc + size(_r))")
 
