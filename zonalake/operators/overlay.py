@@ -5,10 +5,10 @@ boundary, which consists of the pieces of A's boundary inside B, the pieces
 of B's boundary inside A, and the border the two share with the same
 orientation. Rings are oriented first (outer rings counter-clockwise, holes
 clockwise, decided by ring position), every edge is split where it crosses
-the other polygon's edges, and each piece counts when its midpoint lies
-inside the other polygon. Edges that coincide exactly (shared borders, which
-neighbouring boundary layers draw with identical vertices) count once when
-they run the same way and not at all when they run opposite ways.
+the other polygon's edges or touches its vertices, and each piece counts
+when its midpoint lies inside the other polygon. Pieces that run along the
+other boundary (shared borders, whole or in part) count once when both run
+the same way and not at all when they run opposite ways.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonalake.functions import geometry as G
+from zonalake.operators.sizing import cpu_partitions
 
 
 def directed_edges_sql(geom: str = "geom") -> str:
@@ -46,8 +47,11 @@ def _boundary_inside_sql(mine: str, theirs: str, theirs_norm: str, count_same: b
     """Integral of (x dy - y dx)/2 over pieces of `mine` inside the other polygon.
 
     `mine`/`theirs` are directed edge arrays; `theirs_norm` the other's edges
-    in the lower-end-first form used by the even-odd test. Exactly shared
-    edges contribute only when running the same way and `count_same`.
+    in the lower-end-first form used by the even-odd test. Each edge is cut
+    where the other boundary crosses it and where the other's vertices lie on
+    it. A piece that runs along the other boundary (collinear, within a
+    relative 1e-9) counts only when both run the same way and `count_same`;
+    any other piece counts when its midpoint is inside the other polygon.
     """
     cross = ("(({e}.bx - {e}.ax) * (_o.by - _o.ay) - ({e}.by - {e}.ay) * (_o.bx - _o.ax))")
     t_num = ("((_o.ax - {e}.ax) * (_o.by - _o.ay) - (_o.ay - {e}.ay) * (_o.bx - _o.ax))")
@@ -55,22 +59,45 @@ def _boundary_inside_sql(mine: str, theirs: str, theirs_norm: str, count_same: b
     d = cross.format(e="_de")
     t = f"({t_num.format(e='_de')} / {d})"
     u = f"({u_num.format(e='_de')} / {d})"
-    ts = (f"array_sort(array_distinct(concat(array(0D, 1D), transform(filter({theirs}, _o -> {d} != 0 "
-          f"AND {t} > 0 AND {t} < 1 AND {u} >= 0 AND {u} <= 1), _o -> {t}))))")
-    same = f"exists({theirs}, _o -> _o.ax = _de.ax AND _o.ay = _de.ay AND _o.bx = _de.bx AND _o.by = _de.by)"
-    opposite = f"exists({theirs}, _o -> _o.ax = _de.bx AND _o.ay = _de.by AND _o.bx = _de.ax AND _o.by = _de.ay)"
+    dx, dy = "(_de.bx - _de.ax)", "(_de.by - _de.ay)"
+    len2 = f"({dx} * {dx} + {dy} * {dy})"
+
+    def on_line(px: str, py: str) -> str:
+        # the point lies on the infinite line of _de (sine of the angle <= 1e-9)
+        c = f"({dx} * ({py} - _de.ay) - {dy} * ({px} - _de.ax))"
+        r2 = f"(({px} - _de.ax) * ({px} - _de.ax) + ({py} - _de.ay) * ({py} - _de.ay))"
+        return f"({c} * {c} <= 1e-18 * {len2} * {r2})"
+
+    def param(px: str, py: str) -> str:
+        return f"((({px} - _de.ax) * {dx} + ({py} - _de.ay) * {dy}) / {len2})"
+
+    crossings = f"transform(filter(_nb, _o -> {d} != 0 AND {t} > 0 AND {t} < 1 AND {u} >= 0 AND {u} <= 1), _o -> {t})"
+    touching = (f"flatten(transform(_nb, _o -> filter(array({param('_o.ax', '_o.ay')}, {param('_o.bx', '_o.by')}), "
+                f"_w -> _w > 0 AND _w < 1 AND {on_line('_de.ax + _w * ' + dx, '_de.ay + _w * ' + dy)})))")
+    ts = f"array_sort(array_distinct(concat(array(0D, 1D), {crossings}, {touching})))"
     px = "(_de.ax + {t} * (_de.bx - _de.ax))"
     py = "(_de.ay + {t} * (_de.by - _de.ay))"
     mx = px.format(t="(_ts[_j] + _ts[_j + 1]) / 2D")
     my = py.format(t="(_ts[_j] + _ts[_j + 1]) / 2D")
+    # the other edge _o is collinear with _de and the piece's midpoint lies strictly within it
+    along = (f"({on_line('_o.ax', '_o.ay')} AND {on_line('_o.bx', '_o.by')} AND "
+             f"((({mx}) - _o.ax) * (_o.bx - _o.ax) + (({my}) - _o.ay) * (_o.by - _o.ay)) > 0 AND "
+             f"((({mx}) - _o.bx) * (_o.ax - _o.bx) + (({my}) - _o.by) * (_o.ay - _o.by)) > 0)")
+    same_way = f"({dx} * (_o.bx - _o.ax) + {dy} * (_o.by - _o.ay) > 0)"
     term = (f"({px.format(t='_ts[_j]')} * {py.format(t='_ts[_j + 1]')} - "
             f"{px.format(t='_ts[_j + 1]')} * {py.format(t='_ts[_j]')}) / 2D")
+    shared = term if count_same else "0D"
+    piece = (f"CASE WHEN exists(_nb, _o -> {along} AND {same_way}) THEN {shared} "
+             f"WHEN exists(_nb, _o -> {along}) THEN 0D "
+             f"WHEN {_inside_sql(theirs_norm, mx, my)} THEN {term} ELSE 0D END")
     pieces = (f"aggregate(array({ts}), 0D, (_z, _ts) -> aggregate(sequence(0, size(_ts) - 2), 0D, "
-              f"(_sum, _j) -> _sum + CASE WHEN {_inside_sql(theirs_norm, mx, my)} THEN {term} ELSE 0D END))")
-    whole = "(_de.ax * _de.by - _de.bx * _de.ay) / 2D"
-    shared = f"{whole}" if count_same else "0D"
-    return (f"aggregate({mine}, 0D, (_s, _de) -> _s + CASE WHEN {same} THEN {shared} "
-            f"WHEN {opposite} THEN 0D ELSE {pieces} END)")
+              f"(_sum, _j) -> _sum + {piece}))")
+    # Only the other's edges whose boxes meet this edge can cross it, touch
+    # it or run along it; they are bound once per edge as _nb.
+    near = ("(least(_o.ax, _o.bx) <= greatest(_de.ax, _de.bx) AND greatest(_o.ax, _o.bx) >= least(_de.ax, _de.bx) "
+            "AND least(_o.ay, _o.by) <= greatest(_de.ay, _de.by) AND greatest(_o.ay, _o.by) >= least(_de.ay, _de.by))")
+    per_edge = f"aggregate(array(filter({theirs}, _o -> {near})), 0D, (_z0, _nb) -> {pieces})"
+    return f"aggregate(filter({mine}, _de -> {len2} > 0), 0D, (_s, _de) -> _s + {per_edge})"
 
 
 def intersection_area_sql(a_dir: str, b_dir: str, a_norm: str, b_norm: str) -> str:
@@ -114,6 +141,13 @@ def overlay_areas(left: DataFrame, right: DataFrame, cell: float = 0.5, min_area
     """l_uid, r_uid, shared_area, l_area, r_area for every pair of polygons
     (from two layers) overlapping with positive area."""
     pairs = candidate_pairs(prepare(left, "l_"), prepare(right, "r_"), cell)
+    # Pair rows are few bytes but much CPU each, and AQE would coalesce them
+    # by bytes into a task or two; an explicit count keeps every core busy.
+    pairs = pairs.repartition(cpu_partitions(pairs.sparkSession))
     area = F.expr(intersection_area_sql("l_dir", "r_dir", "l_norm", "r_norm"))
-    out = pairs.select("l_uid", "r_uid", area.alias("shared_area"), "l_area", "r_area")
+    # Each pair is one row, so the aggregate only fixes where the area is
+    # computed: in the spread-out partitions, once. A filter on a plain
+    # projection would be copied below the repartition and compute it twice.
+    out = pairs.groupBy("l_uid", "r_uid").agg(
+        F.sum(area).alias("shared_area"), F.max("l_area").alias("l_area"), F.max("r_area").alias("r_area"))
     return out.where(F.col("shared_area") > min_area)

@@ -1,4 +1,4 @@
-"""Broadcast only what has been measured to be small.
+"""Broadcast only what has been measured to be small; spread CPU-heavy rows.
 
 A dimension such as the district table is small for a country's census, but
 the same jobs may be pointed at villages or wards. Before a side is
@@ -19,3 +19,10 @@ BROADCAST_MAX_ROWS = 200_000
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """`df` marked for broadcast when it has at most `max_rows` rows."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def cpu_partitions(spark, per_core: int = 4) -> int:
+    """Partition count for rows that are small but costly to compute, such
+    as polygon pairs: a few per core, so AQE's coalescing by bytes cannot
+    pack them into one task."""
+    return max(1, spark.sparkContext.defaultParallelism * per_core)
