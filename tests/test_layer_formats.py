@@ -204,4 +204,5 @@ def test_bad_files_go_to_rejects(spark, tmp_path):
                                     '</coordinates></Point></Placemark><Placemark><name>b</name><Point>'
                                     '</Document></kml>')
     assert [r.name for r in read_kml(spark, str(tmp_path)).collect()] == ["a"]
+    assert read_kml(spark, str(tmp_path)).count() == 1
     assert kml_rejects(spark, str(tmp_path)).count() == 1

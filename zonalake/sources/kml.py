@@ -25,8 +25,7 @@ PLACEMARK_SCHEMA = (
     "ExtendedData struct<Data: array<struct<_name: string, value: string>>, "
     "SchemaData: array<struct<_schemaUrl: string, SimpleData: array<struct<_name: string, _VALUE: string>>>>>, "
     f"Point {_COORDS}, LineString {_COORDS}, Polygon {_POLYGON}, "
-    f"MultiGeometry struct<Point: array<{_COORDS}>, LineString: array<{_COORDS}>, Polygon: array<{_POLYGON}>>, "
-    "_corrupt_record string"
+    f"MultiGeometry struct<Point: array<{_COORDS}>, LineString: array<{_COORDS}>, Polygon: array<{_POLYGON}>>"
 )
 
 
@@ -67,12 +66,17 @@ def placemark_props() -> Column:
     return F.expr(f"map_from_entries(transform({first}, _e -> struct(_e.k, _e.v)))")
 
 
-def _placemarks(spark: SparkSession, path: str, glob: str | None) -> DataFrame:
-    reader = (spark.read.format("xml").option("rowTag", "Placemark").option("recursiveFileLookup", True)
-              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record"))
+def _placemarks(spark: SparkSession, path: str, glob: str | None, keep_malformed: bool) -> DataFrame:
+    reader = spark.read.format("xml").option("rowTag", "Placemark").option("recursiveFileLookup", True)
+    schema = PLACEMARK_SCHEMA
+    if keep_malformed:
+        reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
+        schema += ", _corrupt_record string"
+    else:
+        reader = reader.option("mode", "DROPMALFORMED")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.schema(PLACEMARK_SCHEMA).load(path).select("*", F.col("_metadata.file_path").alias("source"))
+    return reader.schema(schema).load(path).select("*", F.col("_metadata.file_path").alias("source"))
 
 
 def kml_rejects(spark: SparkSession, path: str, glob: str | None = "*.kml") -> DataFrame:
@@ -80,7 +84,7 @@ def kml_rejects(spark: SparkSession, path: str, glob: str | None = "*.kml") -> D
 
     Spark answers a query on the corrupt-record column only from stored
     parse results, so the few columns needed are materialised first."""
-    raw = materialize(_placemarks(spark, path, glob).select(
+    raw = materialize(_placemarks(spark, path, glob, keep_malformed=True).select(
         "source", F.col("_id").alias("feature_id"), "name", "_corrupt_record"))
     return raw.where(F.col("_corrupt_record").isNotNull()).select(
         "source", "feature_id", F.col("_corrupt_record").alias("record"))
@@ -89,7 +93,7 @@ def kml_rejects(spark: SparkSession, path: str, glob: str | None = "*.kml") -> D
 def read_kml(spark: SparkSession, path: str, glob: str | None = "*.kml") -> DataFrame:
     """source, feature_id, name, description, props, geom for every
     well-formed placemark of every KML file under `path`."""
-    raw = _placemarks(spark, path, glob).where(F.col("_corrupt_record").isNull())
+    raw = _placemarks(spark, path, glob, keep_malformed=False)
     return raw.select(
         "source", F.col("_id").alias("feature_id"), F.trim("name").alias("name"),
         F.trim("description").alias("description"), placemark_props().alias("props"),
