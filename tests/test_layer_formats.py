@@ -206,3 +206,25 @@ def test_bad_files_go_to_rejects(spark, tmp_path):
     assert [r.name for r in read_kml(spark, str(tmp_path)).collect()] == ["a"]
     assert read_kml(spark, str(tmp_path)).count() == 1
     assert kml_rejects(spark, str(tmp_path)).count() == 1
+
+
+def test_partitioned_footprints_read_back_by_box(spark, small_root, tmp_path):
+    from zonalake.plans import features
+    out = str(tmp_path / "buildings")
+    features.write_layer_parts(spark, small_root, out, part_rows=50)
+    index = spark.read.parquet(f"{out}/index")
+    layer = read_geoparquet(spark, f"{out}/parts")
+    want = features.footprints(spark, small_root)
+    assert layer.count() == want.count() == index.agg(F.sum("rows")).first()[0]
+    assert index.agg(F.max("rows")).first()[0] <= 50
+    box = (77.0, 12.0, 79.0, 14.0)
+    verts = F.flatten(F.flatten("geom.parts"))
+    brute = want.where((F.array_min(F.transform(verts, lambda v: v.x)) <= box[2])
+                       & (F.array_max(F.transform(verts, lambda v: v.x)) >= box[0])
+                       & (F.array_min(F.transform(verts, lambda v: v.y)) <= box[3])
+                       & (F.array_max(F.transform(verts, lambda v: v.y)) >= box[1]))
+    got = read_geoparquet(spark, f"{out}/parts", bbox=box)
+    assert sorted(r.line_id for r in got.select("line_id").collect()) == sorted(
+        r.line_id for r in brute.select("line_id").collect())
+    j = got.join(brute.select("line_id", F.col("geom").alias("g0")), "line_id")
+    assert j.where("geom = g0").count() == j.count()
