@@ -3,8 +3,9 @@
 A set is the `.shp` geometry file with its `.dbf` attribute table and the
 `.prj` (CRS as WKT) and `.cpg` (text encoding) sidecars, all sharing one stem;
 extensions may be in any case. Sets may also sit inside `.zip` archives,
-which are expanded in `mapInArrow` into the same (path, content) rows as
-loose files. Files are grouped by set, and each set is decoded in one task
+whose members are listed from the central directory. Only file names are
+listed and grouped by set (a small shuffle of strings); each set is then
+decoded in one task, which reads its files through Arrow's file systems
 (ESRI Shapefile Technical Description, 1998; dBASE III table layout).
 
 Polygon rings are grouped into parts by winding: a clockwise ring starts a
@@ -16,7 +17,6 @@ id, so the layer can be brought to geographic coordinates afterwards.
 
 from __future__ import annotations
 
-import io
 import struct
 import zipfile
 from collections.abc import Iterator
@@ -38,46 +38,62 @@ FEATURE_SCHEMA = (
 _NAMES = ["source", "record_no", "crs_wkt", "props", "geom", "error"]
 
 
-def _expand_zips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open(path: str):
+    import pyarrow.fs as pafs
+    fs, inner = pafs.FileSystem.from_uri(path)
+    return fs.open_input_file(inner)
+
+
+def _zip_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Loose files pass through; a zip archive becomes one row per member,
+    named `<archive>!/<member>`, read from its central directory only."""
     for batch in batches:
-        paths, blobs = [], []
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+        paths = []
+        for path in batch.column("path").to_pylist():
             if path.lower().endswith(".zip"):
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    for info in zf.infolist():
-                        if not info.is_dir():
-                            paths.append(f"{path}!/{info.filename}")
-                            blobs.append(zf.read(info))
+                try:
+                    with _open(path) as fh, zipfile.ZipFile(fh) as zf:
+                        paths.extend(f"{path}!/{info.filename}" for info in zf.infolist() if not info.is_dir())
+                except (OSError, zipfile.BadZipFile, ValueError):
+                    # An unreadable archive stands as its own set, rejected on decode.
+                    paths.append(f"{path}!/unreadable.shp")
             else:
                 paths.append(path)
-                blobs.append(content)
-        yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(blobs, pa.binary())],
-                                         names=["path", "content"])
+        yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string())], names=["path"])
+
+
+def _read_member(path: str) -> bytes:
+    """Bytes of a loose file or of a zip member (`<archive>!/<member>`)."""
+    if "!/" in path:
+        archive, member = path.split("!/", 1)
+        with _open(archive) as fh, zipfile.ZipFile(fh) as zf:
+            return zf.read(member)
+    with _open(path) as fh:
+        return fh.read()
 
 
 def shapefile_members(spark: SparkSession, path: str) -> DataFrame:
-    """set_key, ext, path, content of every shapefile part under `path`,
-    zipped ones included."""
+    """set_key, ext, path of every shapefile part under `path`, zipped ones
+    included; only names are listed, no file is read."""
     ext_re = r"\.([^./!]+)$"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "content")
-    files = files.where(F.lower(F.regexp_extract("path", ext_re, 1)).isin(*SIDECARS, "zip"))
-    files = files.mapInArrow(_expand_zips, "path string, content binary")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "length")
+    files = files.where(F.lower(F.regexp_extract("path", ext_re, 1)).isin(*SIDECARS, "zip")).select("path")
+    files = files.mapInArrow(_zip_members, "path string")
     ext = F.lower(F.regexp_extract("path", ext_re, 1))
     stem = F.regexp_replace("path", ext_re, "")
-    return files.select(F.lower(stem).alias("set_key"), ext.alias("ext"), "path", "content").where(
-        F.col("ext").isin(*SIDECARS))
+    return files.select(F.lower(stem).alias("set_key"), ext.alias("ext"), "path").where(F.col("ext").isin(*SIDECARS))
 
 
 def shapefile_sets(spark: SparkSession, path: str) -> DataFrame:
-    """One row per set: source (the .shp path), shp, dbf, prj and cpg bytes."""
+    """One row per set: the paths of its .shp, .dbf, .prj and .cpg files.
+    Only names are shuffled; the decoding task reads the bytes itself."""
     m = shapefile_members(spark, path)
 
     def part(e):
-        return F.max(F.when(F.col("ext") == e, F.col("content")))
+        return F.max(F.when(F.col("ext") == e, F.col("path")))
     return m.groupBy("set_key").agg(
-        F.max(F.when(F.col("ext") == "shp", F.col("path"))).alias("source"),
-        part("shp").alias("shp"), part("dbf").alias("dbf"), part("prj").alias("prj"), part("cpg").alias("cpg"),
-    ).where(F.col("shp").isNotNull())
+        part("shp").alias("source"), part("dbf").alias("dbf"), part("prj").alias("prj"), part("cpg").alias("cpg"),
+    ).where(F.col("source").isNotNull())
 
 
 def _dbf_rows(buf: bytes | None, encoding: str) -> list[dict]:
@@ -160,18 +176,22 @@ def _shp_records(buf: bytes, b: _Builder) -> list[int]:
 
 def _decode_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cols = {k: batch.column(k).to_pylist() for k in ("source", "shp", "dbf", "prj", "cpg")}
-        for source, shp, dbf, prj, cpg in zip(*cols.values()):
-            encoding = (cpg or b"latin-1").decode("ascii", errors="ignore").strip() or "latin-1"
-            try:
-                "".encode(encoding)
-            except LookupError:
-                encoding = "latin-1"
+        cols = {k: batch.column(k).to_pylist() for k in ("source", "dbf", "prj", "cpg")}
+        for source, dbf_path, prj_path, cpg_path in zip(*cols.values()):
             b = _Builder()
             try:
+                shp = _read_member(source)
+                dbf = _read_member(dbf_path) if dbf_path else None
+                prj = _read_member(prj_path) if prj_path else None
+                cpg = _read_member(cpg_path) if cpg_path else None
+                encoding = (cpg or b"latin-1").decode("ascii", errors="ignore").strip() or "latin-1"
+                try:
+                    "".encode(encoding)
+                except LookupError:
+                    encoding = "latin-1"
                 nums = _shp_records(shp, b)
                 attrs = _dbf_rows(dbf, encoding)
-            except (ValueError, IndexError, struct.error) as exc:
+            except (ValueError, IndexError, KeyError, OSError, zipfile.BadZipFile, struct.error) as exc:
                 # A set whose files cannot be decoded becomes one reject row.
                 empty = _Builder()
                 empty.end_geom(None)
