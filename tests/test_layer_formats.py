@@ -228,3 +228,27 @@ def test_partitioned_footprints_read_back_by_box(spark, small_root, tmp_path):
         r.line_id for r in brute.select("line_id").collect())
     j = got.join(brute.select("line_id", F.col("geom").alias("g0")), "line_id")
     assert j.where("geom = g0").count() == j.count()
+
+
+def test_projection_read_from_wkt(spark):
+    # The published Clarke 1866 conic example, described as a .prj would describe it.
+    wkt = ('PROJCS["example",GEOGCS["GCS_Clarke_1866",DATUM["D_Clarke_1866",SPHEROID["Clarke_1866",6378206.4,'
+           '294.978698214]],PRIMEM["Greenwich",0.0],UNIT["Degree",0.0174532925199433]],'
+           'PROJECTION["Lambert_Conformal_Conic"],PARAMETER["False_Easting",0.0],PARAMETER["False_Northing",0.0],'
+           'PARAMETER["Central_Meridian",-96.0],PARAMETER["Standard_Parallel_1",33.0],'
+           'PARAMETER["Standard_Parallel_2",45.0],PARAMETER["Latitude_Of_Origin",23.0],UNIT["Meter",1.0]]')
+    mercator = ('PROJCS["WGS_1984_Web_Mercator_Auxiliary_Sphere",GEOGCS["GCS_WGS_1984",DATUM["D_WGS_1984",'
+                'SPHEROID["WGS_1984",6378137.0,298.257223563]]],PROJECTION["Mercator_Auxiliary_Sphere"],'
+                'PARAMETER["Central_Meridian",0.0]]')
+    a = P.WGS84_A
+    rows = [("lcc", wkt, {"kind": "point", "parts": [[[{"x": 1894410.9, "y": 1564649.5}]]]}),
+            ("merc", mercator, {"kind": "point", "parts": [[[{"x": a * math.radians(80.0),
+                                                               "y": a * math.log(math.tan(math.pi / 4 + math.radians(12.0) / 2))}]]]}),
+            ("bad", 'PROJCS["x",PROJECTION["Transverse_Mercator"]]', {"kind": "point", "parts": [[[{"x": 1.0, "y": 2.0}]]]})]
+    df = spark.createDataFrame(rows, f"id string, crs_wkt string, geom {GEOM}")
+    got = {r.id: r.geom for r in P.to_geographic_wkt(df).collect()}
+    v = got["lcc"].parts[0][0][0]
+    assert v.x == pytest.approx(-75.0, abs=1e-5) and v.y == pytest.approx(35.0, abs=1e-5)
+    v = got["merc"].parts[0][0][0]
+    assert v.x == pytest.approx(80.0, abs=1e-10) and v.y == pytest.approx(12.0, abs=1e-10)
+    assert got["bad"] is None

@@ -5,12 +5,14 @@ some are stored projected: Web Mercator on the auxiliary sphere and Lambert
 conformal conic with two standard parallels on the WGS 84 ellipsoid. The
 inverse formulas (Snyder 1987, "Map Projections: A Working Manual", sections
 7 and 15) run as nested `transform` lambdas, so every vertex is converted in
-the JVM inside whole-stage code generation. The latitude of the conic is
+the JVM without leaving Spark's SQL engine. The latitude of the conic is
 found by the usual fixed-point iteration, unrolled with `aggregate` over a
 fixed number of steps (ten are far more than double precision needs).
 
 Each CRS is one row of a small parameter table (`crs_table`), broadcast to
 the layer by the layer's CRS id, so one pass handles layers that mix CRSs.
+Layers read with their .prj text can instead take the constants from that
+text, row by row (`to_geographic_wkt`).
 """
 
 from __future__ import annotations
@@ -159,3 +161,64 @@ def crs_from_wkt(wkt):
                    | up.contains("WEB_MERCATOR") | up.contains("PSEUDO_MERCATOR"), F.lit(EPSG_3857.crs_id))
             .when(up.contains("LAMBERT_CONFORMAL_CONIC"), F.lit(INDIA_LCC.crs_id))
             .when(up.startswith("GEOGCS"), F.lit(EPSG_4326.crs_id)))
+
+
+def _wkt_number(wkt, pattern: str):
+    return F.regexp_extract(wkt, pattern, 1).try_cast("double")
+
+
+def _wkt_parameter(wkt, name: str):
+    return _wkt_number(wkt, r'(?i)PARAMETER\["' + name + r'"\s*,\s*([-+0-9.eE]+)\s*\]')
+
+
+def wkt_crs_columns(wkt) -> list:
+    """The _-prefixed CRS constants of each row's own WKT text: projection,
+    ellipsoid and parameters are read from the text, and the conic constants
+    are computed from them, so any Lambert conformal conic (two standard
+    parallels, or one when both are equal) and any Web Mercator converts."""
+    up = F.upper(wkt)
+    kind = (F.when(up.contains("MERCATOR_AUXILIARY_SPHERE") | up.contains("POPULAR_VISUALISATION")
+                   | up.contains("WEB_MERCATOR") | up.contains("PSEUDO_MERCATOR"), F.lit(WEB_MERCATOR))
+            .when(up.contains("LAMBERT_CONFORMAL_CONIC"), F.lit(LAMBERT_CONIC))
+            .when(up.startswith("GEOGCS"), F.lit(GEOGRAPHIC)))
+    a = F.coalesce(_wkt_number(wkt, r'(?i)SPHEROID\["[^"]*"\s*,\s*([-+0-9.eE]+)'), F.lit(WGS84_A))
+    inv_f = F.coalesce(_wkt_number(wkt, r'(?i)SPHEROID\["[^"]*"\s*,\s*[-+0-9.eE]+\s*,\s*([-+0-9.eE]+)'),
+                       F.lit(1 / WGS84_F))
+    f = F.when(inv_f == 0, F.lit(0.0)).otherwise(1 / inv_f)
+    e = F.sqrt(2 * f - f * f)
+    lat1 = F.radians(F.coalesce(_wkt_parameter(wkt, "Standard_Parallel_1"), F.lit(0.0)))
+    lat2 = F.radians(F.coalesce(_wkt_parameter(wkt, "Standard_Parallel_2"),
+                                _wkt_parameter(wkt, "Standard_Parallel_1"), F.lit(0.0)))
+    lat0 = F.radians(F.coalesce(_wkt_parameter(wkt, "Latitude_Of_Origin"), F.lit(0.0)))
+
+    def m(phi):
+        return F.cos(phi) / F.sqrt(1 - F.pow(e * F.sin(phi), 2))
+
+    def t(phi):
+        return F.tan(F.lit(math.pi / 4) - phi / 2) / F.pow((1 - e * F.sin(phi)) / (1 + e * F.sin(phi)), e / 2)
+
+    n = F.when(F.abs(lat1 - lat2) < 1e-12, F.sin(lat1)).otherwise(
+        (F.log(m(lat1)) - F.log(m(lat2))) / (F.log(t(lat1)) - F.log(t(lat2))))
+    big_f = m(lat1) / (n * F.pow(t(lat1), n))
+    is_conic = kind == LAMBERT_CONIC
+    return [
+        kind.alias("_kind"),
+        F.coalesce(_wkt_parameter(wkt, "Central_Meridian"), F.lit(0.0)).alias("_lon0"),
+        F.coalesce(_wkt_parameter(wkt, "False_Easting"), F.lit(0.0)).alias("_fe"),
+        F.coalesce(_wkt_parameter(wkt, "False_Northing"), F.lit(0.0)).alias("_fn"),
+        a.alias("_a"),
+        F.when(is_conic, e).otherwise(0.0).alias("_e"),
+        F.when(is_conic, n).otherwise(1.0).alias("_n"),
+        F.when(is_conic, big_f).otherwise(1.0).alias("_bigf"),
+        F.when(is_conic, a * big_f * F.pow(t(lat0), n)).otherwise(0.0).alias("_rho0"),
+    ]
+
+
+def to_geographic_wkt(layer: DataFrame, wkt_col: str = "crs_wkt", geom: str = "geom") -> DataFrame:
+    """Bring every geometry of `layer` to EPSG:4326 using the CRS described
+    by the row's own WKT (as read from a .prj); unknown projections give a
+    null geometry. No table is joined: the constants are row expressions."""
+    cols = [c for c in layer.columns if c != geom]
+    with_crs = layer.select("*", *wkt_crs_columns(F.col(wkt_col)))
+    return with_crs.select(*cols, F.when(F.col("_kind").isNull(), F.lit(None)).otherwise(
+        F.expr(_map_vertices_sql(geom, _inverse_point_sql))).alias(geom))
