@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on. Timestamps in the lake are UTC, so calendar
@@ -69,3 +72,39 @@ def materialize(df: DataFrame) -> DataFrame:
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The folder in `spark.checkpoint.dir`, which the driver and all executors see.
+
+    A local session (one machine, one process) gets a folder of its own when
+    the setting is missing. On a cluster a missing setting is an error, since
+    executors could not read each other's files.
+    """
+    sc = spark.sparkContext
+    configured = (spark.conf.get("spark.checkpoint.dir", None)
+                  or sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir())
+    if configured:
+        return configured.rstrip("/")
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise RuntimeError("spark.checkpoint.dir is not set; this job needs a folder that all executors share")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="zonalake-"))
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def new_shared_folder(spark: SparkSession, name: str) -> str:
+    """A path below the shared folder that no other run uses."""
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """`df` written as a Parquet table in the shared folder and read back.
+
+    Cuts the lineage: what a lost executor held is read again, not computed
+    again. Columnar files take a fraction of the space of a checkpoint. They
+    stay until the owner of the shared folder clears it.
+    """
+    spark = df.sparkSession
+    path = new_shared_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
