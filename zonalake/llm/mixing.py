@@ -84,7 +84,7 @@ def mix_sources(docs: DataFrame, size: str, source: str = "source", key: str = "
     shift = PARTS.bit_length() - 1
     copies = F.shiftright(sum_before + F.col("mix_part"), shift) - F.shiftright(sum_before, shift)
     return (placed.withColumn("copies", copies).withColumn("target", F.col("mix_target"))
-            .drop(*[c for c in placed.columns if c.startswith("mix_")]))
+            .drop("mix_none", "mix_source", "mix_size", "mix_class", "mix_cell", "mix_place", "mix_part", "mix_target"))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
