@@ -120,8 +120,7 @@ def shard_documents(docs: DataFrame, shards: int = 40, overhead: int = 16, text:
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's shard of 40 of nearly equal bytes, its slot there and a checksum of its text."""
-    docs = read_table(spark, root, "documents")
-    text = F.coalesce(F.col("text"), F.lit(""))
-    return (shard_documents(docs.select("doc_id", "text"))
-            .select("doc_id", "size", F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.lit("bytes").alias("law"),
-                    "shard", "slot", F.lit(None).cast("int").alias("grown_shard")))
+    checksum = F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8"))
+    docs = read_table(spark, root, "documents").select("doc_id", "text", checksum.alias("text_crc32"))
+    return shard_documents(docs).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                                        F.lit(None).cast("int").alias("grown_shard"))
