@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonalake.llm.numbering import with_positions
+from zonalake.session import stored
 from zonalake.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -74,7 +75,7 @@ def mix_sources(docs: DataFrame, size: str, source: str = "source", key: str = "
             .withColumn("mix_cell", F.pmod(F.xxhash64(key), F.lit(CELLS))))
     group = ["mix_none", "mix_source"]
     cell = ["mix_class", "mix_cell"]
-    cells = rows.groupBy(*group, *cell).agg(F.count("*").alias("n"), F.sum("mix_size").alias("mix_words"))
+    cells = stored(rows.groupBy(*group, *cell).agg(F.count("*").alias("n"), F.sum("mix_size").alias("mix_words")), "mix-cells")
     sources = source_targets(cells.groupBy(*group).agg(F.sum("mix_words").alias("source_size")), weights, max_repeats)
     expected = F.coalesce(F.round(F.try_divide(F.col("mix_target"), F.col("source_size")) * PARTS), F.lit(0)).cast("long")
     placed = with_positions(rows, cells.drop("mix_words").join(sources, group), group, cell,
