@@ -158,7 +158,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     """`row` and `marks` for every text with repeats: numbers that hold the first
     window of a slice and, in the lowest `PLACES` bits, which of its windows repeat."""
     found = stored(corpus_slices(docs), "slices")
-    again = found.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
+    # Counts and verdicts are stored before they are joined back: Spark can then split a run that very many slices share.
+    again = stored(found.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run"), "runs")
     found = stored(found.join(again, "run"), "slices")
     distinct = found.groupBy("run", "slice").agg(F.count("*").alias("copies"), F.min(F.struct("row", "first", "windows")).alias("at"))
     sizes = distinct.groupBy("run").agg(F.count("*").alias("n"))
@@ -174,6 +175,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         F.bit_or(_bit(F.col("place"))).alias("bits"))
 
     bits = equal.unionByName(trees).unionByName(long_prefixes).where("bits <> 0").groupBy("run", "slice").agg(F.bit_or("bits").alias("bits"))
+    bits = stored(bits, "repeats")
     mark = F.shiftleft("first", PLACES + 1).bitwiseOR(F.col("bits"))
     return found.join(bits, ["run", "slice"]).groupBy("row").agg(F.collect_list(mark).alias("marks"))
 
