@@ -6,8 +6,9 @@ most false ones apart, and the full sets decide.
 
 Bands of a large family of copies hold thousands of nodes, and comparing all
 of them with each other is out of the question. Copies are close to what they
-were copied from, so each band compares its members with one hub only, the
-member that shares most bands with others. That links nearly everything. By
+were copied from, so the hub of a band is the member that shares most bands
+with others, and every node is first compared with one hub only, the greatest
+of its bands. That links nearly everything. By
 the triangle inequality two linked nodes lie on similar distances from a
 common hub, so those that a hub rejects narrowly are then compared, in blocks,
 with the members of that hub. Pairs of a band without a common hub are
@@ -140,7 +141,7 @@ def near_duplicate_links(sets: DataFrame, docs: DataFrame, n: int, percent: int)
     degrees = members.groupBy("node").agg(F.sum("n").alias("degree"))
     hubs = members.join(degrees, "node").groupBy("band").agg(F.max(F.struct("degree", "node", "low")).alias("hub"))
     pairs = (members.join(hubs, "band").where((F.col("node") != F.col("hub.node")) & _may_be_near("low", "hub.low", 2 * percent - 100))
-             .select(F.col("hub.node").alias("u"), F.col("node").alias("v")).distinct())
+             .groupBy(F.col("node").alias("v")).agg(F.max(F.struct("hub.degree", "hub.node")).alias("hub")).select(F.col("hub.node").alias("u"), "v"))
     # Two nodes that are both linked to a third differ from each other at most twice as much.
     tested = stored(compared(pairs, texts, n).where(100 * F.col("shared") >= (2 * percent - 100) * F.col("united")), "tested")
     linked = 100 * F.col("shared") >= percent * F.col("united")
