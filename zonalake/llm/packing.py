@@ -15,23 +15,24 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from zonalake.llm.tokenizer_files import shipped, tokenizer_path
-from zonalake.llm.words import texts_as_bytes
+from zonalake.llm.tokenizer_files import byte_symbols, is_latin_word, shipped, tokenizer_path
 from zonalake.sources.tables import read_table
 
 KEPT_WORDS = 1_000_000
-ROWS_AT_ONCE = 500
+ROWS_AT_ONCE = 1000
 
 
 class WordEncoder(dict):
     """Token ids of texts for a tokenizer that drops white space, so that words
     are encoded independently and each is encoded once.
 
-    Maps a word to its number; ids of all known words stand in one array.
+    Maps a word to its number; ids of all known words stand in one array. Arrow
+    splits the texts and finds their distinct words.
     """
 
     def __init__(self, definition: str):
@@ -40,37 +41,38 @@ class WordEncoder(dict):
         self.normal = self.tokenizer.normalizer.normalize_str
         self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.model = self.tokenizer.model
+        self.marks = {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in ".,"}
         self.ids, self.ends = array("I"), array("q", [0])
 
-    def __missing__(self, word: bytes) -> int:
-        text = word.decode()
-        if "<|" in text:
+    def __missing__(self, text: str) -> int:
+        if is_latin_word(lower := text.lower()):
+            self.ids.extend([t.id for t in self.model.tokenize(byte_symbols(lower))])
+        elif text[-1:] in self.marks and is_latin_word(text[:-1]):  # a mark after letters is encoded by itself
+            for part in (self[text[:-1]], self.marks[text[-1]]):
+                self.ids.extend(part if isinstance(part, list) else self.ids[self.ends[part]:self.ends[part + 1]])
+        elif "<|" in text:
             self.ids.extend(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        elif text.isascii() and text.isalpha():
-            self.ids.extend([t.id for t in self.model.tokenize(text.lower())])
         else:
             self.ids.extend([t.id for piece, _ in self.split(self.normal(text)) for t in self.model.tokenize(piece)])
-        number = self[word] = len(self)
+        number = self[text] = len(self)
         self.ends.append(len(self.ids))
         return number
 
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """Ids of each text."""
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text; none for null."""
         if len(self) > KEPT_WORDS:
             self.clear()
             self.ids, self.ends = array("I"), array("q", [0])
-        split = [t.split() for t in texts]
-        numbers = [np.fromiter(map(self.__getitem__, words), np.int64, len(words)) for words in split]
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
         known, ends = np.array(self.ids, np.uint32), np.array(self.ends, np.int64)
-        return [_gathered(known, ends, n) for n in numbers]
-
-
-def _gathered(known: np.ndarray, ends: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """The ids of some words one after another."""
-    sizes = ends[numbers + 1] - ends[numbers]
-    places = np.cumsum(sizes)
-    total = int(places[-1]) if len(places) else 0
-    return known[np.arange(total) + np.repeat(ends[numbers + 1] - places, sizes)]
+        sizes = ends[numbers + 1] - ends[numbers]
+        places = np.concatenate([[0], np.cumsum(sizes)])
+        ids = known[np.arange(places[-1]) + np.repeat(ends[numbers] - places[:-1], sizes)]
+        bounds = places[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        return [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
@@ -101,7 +103,7 @@ def pack_documents(docs: DataFrame, path: str, longest: int = 2048, end_id: int
             for first in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows = batch.slice(first, ROWS_AT_ONCE)
                 found, pieces, ids = [], [], []
-                for row, tokens in enumerate(encoder().encode(texts_as_bytes(rows.column(1)))):
+                for row, tokens in enumerate(encoder().encode(rows.column(1))):
                     tokens, start = np.append(tokens, np.uint32(end_id)), 0
                     for length in piece_lengths(len(tokens), longest):
                         found.append(row)

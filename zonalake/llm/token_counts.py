@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from zonalake.llm.tokenizer_files import shipped, tokenizer_path
+from zonalake.llm.tokenizer_files import byte_symbols, is_latin_word, shipped, tokenizer_path
 from zonalake.sources.tables import read_table
 
 # White space as the tokenizer's pattern sees it (Unicode White_Space).
@@ -29,11 +29,6 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PART = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 BLANKS = re.compile(f"[{SPACE}]+")
 CONTRACTIONS = ("'re", "'ve", "'ll")
-# The vocabulary writes a byte as the character of that number where this prints, and else from 256 on.
-PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
-ALPHABET = {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*PRINTED}))}
-# Below this character it is beyond doubt which ones are letters.
-LATIN_END = "\u0250"
 KEPT = 600_000
 
 
@@ -68,7 +63,7 @@ class PrefixCounter:
         known = self.pieces.get(piece)
         if known is not None:
             return known
-        symbols = piece.encode().decode("latin-1").translate(ALPHABET)
+        symbols = byte_symbols(piece)
         vocabulary, pairs, longest = self.vocabulary, self.pairs, self.longest
         last, counts = [""], [0]
         for end in range(1, len(symbols) + 1):
@@ -94,9 +89,9 @@ class PrefixCounter:
     def _pieces(self, part: str) -> list[str]:
         """The words that the tokenizer encodes one by one."""
         word = part[1:] if part[0] == " " else part
-        if word.isalpha() and max(word) < LATIN_END:
+        if is_latin_word(word):
             return [part]
-        if word[-1:] in (".", ",") and word[:-1].isalpha() and max(word) < LATIN_END:
+        if word[-1:] in (".", ",") and is_latin_word(word[:-1]):
             return [part[:-1], part[-1]]
         return [part[start:end] for _, (start, end) in self.split(part)]
 
