@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from zonalake.llm.tokenizer_files import byte_symbols, is_latin_word, shipped, tokenizer_path
 from zonalake.sources.tables import read_table
 
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 ROWS_AT_ONCE = 1000
 
 

@@ -116,7 +116,7 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kept: pa.Table | None = None
 
     def judged(table: pa.Table) -> pa.RecordBatch:
-        bits = _repeated_bits(texts_as_bytes(table.column("words").combine_chunks()), table.column("windows").to_numpy(), table.column("copies").to_numpy())
+        bits = _repeated_bits(list(texts_as_bytes(table.column("words").combine_chunks())), table.column("windows").to_numpy(), table.column("copies").to_numpy())
         return pa.RecordBatch.from_arrays([table.column("run").combine_chunks(), table.column("slice").combine_chunks(), _long(bits)], ["run", "slice", "bits"])
     for batch in batches:
         table = pa.Table.from_batches([batch])

@@ -29,7 +29,7 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PART = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 BLANKS = re.compile(f"[{SPACE}]+")
 CONTRACTIONS = ("'re", "'ve", "'ll")
-KEPT = 600_000
+KEPT = 400_000
 
 
 class PrefixCounter:

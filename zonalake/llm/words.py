@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
@@ -10,9 +12,10 @@ MIX_A = np.uint64(0x9E3779B97F4A7C15)
 MIX_B = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def texts_as_bytes(texts: pa.Array) -> list[bytes]:
-    """UTF-8 bytes of each text, empty for null."""
-    return [t or b"" for t in texts.cast(pa.large_binary()).to_pylist()]
+def texts_as_bytes(texts: pa.Array) -> Iterator[bytes]:
+    """UTF-8 bytes of each text, empty for null. Few are unpacked at a time."""
+    for i in range(0, len(texts), 256):
+        yield from (t or b"" for t in texts.slice(i, 256).cast(pa.large_binary()).to_pylist())
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
