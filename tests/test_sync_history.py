@@ -49,16 +49,27 @@ def _renames(spark, rows):
                                        "new_name string, unnamed_5 string")
 
 
+def test_renames_of_one_decade_and_repeated_rows(spark):
+    rows = [("S", "1961-1971", "Renamed", "A", "B", None), ("S", "1961-1971", "Renamed", "B", "C", None),
+            ("S", "1961-1971", "Renamed", "B", "C", None), ("S", "1971-1981", "Renamed", "D", "E", None),
+            ("S", "1971-1981", "Renamed", "E", "D", None)]
+    root = make_root(spark, {"name_changes": _renames(spark, rows)})
+    got = {r.name: r.name_in_year for r in history.resolve_names_asof(spark, root, 2011).collect()}
+    assert got["A"] == "C" and got["B"] == "C"
+    ranges = [(r.name, r.valid_from, r.valid_to) for r in history.name_validity_ranges(spark, root).collect()]
+    assert len(ranges) == len(set(ranges)) and [r for r in ranges if r[0] == "C"] == [("C", 1971, None)]
+
+
 def test_rename_chain_and_cycle(spark):
-    rows = [("K ", "1951-1961", "Renamed", "Kanara", "North Kanara", None),
-            ("K", "1971-1981", "renamed", "North Kanara", "Uttar Kannad", None),
-            ("K", "1981-1991", "Renamed", "Uttar Kannad ", "Uttara Kannada", None),
+    rows = [("K ", "1951-1961", "Renamed", "Veldra", "Upper Veldra", None),
+            ("K", "1971-1981", "renamed", "Upper Veldra", "Veldrapur", None),
+            ("K", "1981-1991", "Renamed", "Veldrapur ", "Veldrapura", None),
             ("C", "1961-1971", "Renamed", "A", "B", None), ("C", "1981-1991", "Renamed", "B", "A", None),
             (None, None, None, None, None, None)]
     root = make_root(spark, {"name_changes": _renames(spark, rows)})
-    for year, want in [(1961, "North Kanara"), (1981, "Uttar Kannad"), (1991, "Uttara Kannada"), (1955, "Kanara")]:
+    for year, want in [(1961, "Upper Veldra"), (1981, "Veldrapur"), (1991, "Veldrapura"), (1955, "Veldra")]:
         got = {(r.state_ut, r.name): r.name_in_year for r in history.resolve_names_asof(spark, root, year).collect()}
-        assert got[("K", "Kanara")] == want
+        assert got[("K", "Veldra")] == want
     got = {(r.state_ut, r.name): r.name_in_year for r in history.resolve_names_asof(spark, root, 2011).collect()}
     assert got[("C", "A")] == "A" and got[("C", "B")] == "A"
     ranges = sorted(((r.name, r.valid_from, r.valid_to) for r in history.name_validity_ranges(spark, root).collect()

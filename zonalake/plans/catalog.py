@@ -250,119 +250,6 @@ def catalog_build(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("file_count", F.lit(0)).cast("long").alias("file_count"))
 
 
-def write_catalog_records(spark: SparkSession, root: str, out: str) -> None:
-    """The same records as JSON lines and as Parquet."""
-    recs = export_catalog_records(spark, root)
-    recs.write.mode("overwrite").json(f"{out}/json")
-    recs.write.mode("overwrite").parquet(f"{out}/parquet")
-
-
-def label_to_bytes(spark: SparkSession, root: str) -> DataFrame:
-    """Declared size labels of manifest file entries turned into bytes."""
-    ds = catalog_datasets(spark, root).where(F.col("files").isNotNull())
-    return ds.select("path", F.posexplode("files").alias("pos", "f")).select(
-        "path", F.col("pos").cast("int").alias("pos"),
-        F.coalesce("f.filename", "f.name").alias("name"),
-        F.col("f.size").alias("size_label"), label_bytes(F.col("f.size")).alias("bytes"))
-
-
-def _not_housekeeping(path_col: str = "path"):
-    return ~base_name(F.col(path_col)).isin(HOUSEKEEPING_FILES)
-
-
-def dataset_files(spark: SparkSession, root: str, datasets: DataFrame | None = None) -> DataFrame:
-    """dataset_path, rel_path, bytes for every lake file under a dataset folder.
-
-    Each file path is exploded into its ancestor folders and equi-joined to
-    the dataset folders, so nested datasets each list the file.
-    """
-    if datasets is None:
-        datasets = table(spark, root, "manifest_docs").select(
-            F.regexp_replace("path", "/metadata\\.json$", "").alias("dataset_path"))
-    files = table(spark, root, "lake_files").select("path", "bytes").where(_not_housekeeping())
-    anc = files.select("path", "bytes", F.explode(F.expr(
-        "transform(filter(sequence(1, greatest(size(split(path, '/')) - 1, 1)), _i -> _i < size(split(path, '/'))), "
-        "_i -> array_join(slice(split(path, '/'), 1, _i), '/'))")).alias("dataset_path"))
-    j = anc.join(datasets.distinct(), "dataset_path")
-    rel = F.expr("substring(path, length(dataset_path) + 2)")
-    return j.select("dataset_path", rel.alias("rel_path"), "bytes").where(F.col("rel_path") != "metadata.json")
-
-
-def inventory_files(spark: SparkSession, root: str) -> DataFrame:
-    """Files under each dataset folder with relative path and bytes."""
-    return dataset_files(spark, root)
-
-
-def profile_files(spark: SparkSession, root: str, raw_base_url: str = RAW_BASE_URL) -> DataFrame:
-    """Format, size label and download URL of every listed lake file."""
-    files = table(spark, root, "lake_files")
-    return files.select("path", catalog_format(base_name(F.col("path"))).alias("format"), "bytes",
-                        size_label(F.col("bytes")).alias("size_label"),
-                        F.concat(F.lit(raw_base_url), F.col("path")).alias("download_url"))
-
-
-def lake_storage_report(spark: SparkSession, root: str) -> DataFrame:
-    """Files and bytes per category and format under data/<category>/, with
-    one total row per category (format null), from a single ROLLUP."""
-    files = table(spark, root, "lake_files").where(_not_housekeeping())
-    parts = F.split("path", "/")
-    files = files.where((F.try_element_at(parts, F.lit(1)) == "data") & (F.size(parts) >= 3)).select(
-        F.try_element_at(parts, F.lit(2)).alias("category"), catalog_format(base_name(F.col("path"))).alias("format"),
-        "path", "bytes")
-    rolled = files.rollup("category", "format").agg(
-        F.count("*").alias("files"), F.sum("bytes").cast("long").alias("bytes"), F.grouping_id().alias("_g"))
-    return rolled.where(F.col("_g") < 3).select("category", "format", "files", "bytes")
-
-
-def resolve_files(spark: SparkSession, root: str, datasets: DataFrame,
-                  raw_base_url: str = RAW_BASE_URL, release_download_url: str = RELEASE_DOWNLOAD_URL) -> DataFrame:
-    """Attach files to datasets by priority: the declared list, else the
-    scanned folder, else the release assets of the dataset's tag. External
-    datasets get none.
-
-    The three sources are unioned with a priority; the smallest priority per
-    dataset comes from an aggregate (map-side combined) and a semi-join keeps
-    only that source, so no window holds a whole dataset's files.
-    """
-    ds = datasets.where(F.col("storage") != "external")
-    declared = ds.select("dataset_path", "release_tag", F.posexplode("files").alias("pos", "f")).select(
-        "dataset_path", F.lit(1).alias("priority"),
-        F.array(F.lpad(F.col("pos").cast("string"), 10, "0")).alias("sort_key"),
-        F.coalesce("f.filename", "f.name").alias("name"),
-        F.col("f.format").alias("format"), F.col("f.size").alias("size"),
-        F.coalesce("f.storage", F.lit("repo")).alias("storage"),
-        F.coalesce("f.release_tag", "release_tag").alias("_tag"))
-    declared = declared.withColumn("download_url", F.when(
-        F.col("storage") == "release", F.concat_ws("/", F.concat(F.lit(release_download_url), "_tag"), "name")).when(
-        F.col("storage") == "repo", F.concat(F.lit(raw_base_url), F.concat_ws("/", "dataset_path", "name")))).drop("_tag")
-    scanned = dataset_files(spark, root, ds.select("dataset_path")).select(
-        "dataset_path", F.lit(2).alias("priority"),
-        # A folder's files sort before its subfolders: tag each level.
-        F.expr("transform(split(rel_path, '/'), (_p, _i) -> "
-               "concat(CASE WHEN _i = size(split(rel_path, '/')) - 1 THEN '0' ELSE '1' END, _p))").alias("sort_key"),
-        F.col("rel_path").alias("name"), catalog_format(base_name(F.col("rel_path"))).alias("format"),
-        size_label(F.col("bytes")).alias("size"), F.lit("repo").alias("storage"),
-        F.concat(F.lit(raw_base_url), F.concat_ws("/", "dataset_path", "rel_path")).alias("download_url"))
-    assets = latest_assets(table(spark, root, "release_listings"), "source", first_name_only=False)
-    released = ds.where(F.col("release_tag").isNotNull()).select("dataset_path", F.col("release_tag").alias("tag")).join(
-        assets, "tag").select(
-        "dataset_path", F.lit(3).alias("priority"), F.array(F.lpad(F.col("pos").cast("string"), 10, "0")).alias("sort_key"),
-        "name", catalog_format(F.col("name")).alias("format"), size_label(F.coalesce("size", F.lit(0))).alias("size"),
-        F.lit("release").alias("storage"), F.col("url").alias("download_url"))
-    allf = declared.unionByName(scanned).unionByName(released)
-    first = allf.groupBy("dataset_path").agg(F.min("priority").alias("priority"))
-    return allf.join(first, ["dataset_path", "priority"], "left_semi")
-
-
-def catalog_build(spark: SparkSession, root: str) -> DataFrame:
-    """One catalog row per usable manifest with its resolved file count."""
-    ds = catalog_datasets(spark, root)
-    counts = resolve_files(spark, root, ds).groupBy("dataset_path").agg(F.count("*").alias("file_count"))
-    return ds.join(counts, "dataset_path", "left").select(
-        "dataset_path", "name", "title", "category", "storage", "release_tag", "license_id",
-        F.coalesce("file_count", F.lit(0)).cast("long").alias("file_count"))
-
-
 def write_catalog(spark: SparkSession, root: str, out: str) -> None:
     """Publish the quarantine of unparseable manifests and the catalog, sorted
     by category, name and path, with each dataset's ordered file list nested."""

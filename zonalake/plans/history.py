@@ -103,7 +103,8 @@ def name_validity_ranges(spark: SparkSession, root: str) -> DataFrame:
     ev = _name_events(spark, root)
     names = _first_written(ev)
     w = Window.partitionBy("skey", "key").orderBy("year", "kind")
-    e = ev.withColumn("_prev_kind", F.lag("kind").over(w)).withColumn("_prev_year", F.lag("year").over(w)).withColumn(
+    # A rename listed twice is one event.
+    e = ev.select("skey", "key", "year", "kind").distinct().withColumn("_prev_kind", F.lag("kind").over(w)).withColumn("_prev_year", F.lag("year").over(w)).withColumn(
         "_next_kind", F.lead("kind").over(w))
     closed = e.where(F.col("kind") == 1).select(
         "skey", "key", F.when(F.col("_prev_kind") == 0, F.col("_prev_year")).alias("valid_from"),
@@ -118,9 +119,9 @@ def resolve_names_asof(spark: SparkSession, root: str, year: int = 2011, max_ste
     """The name in force in `year` for every name in the rename history.
 
     Starting from a name at its earliest appearance, renames are applied in
-    decade order: each step joins the current names to the earliest later
-    rename of that name taking effect by `year`. Effect years strictly rise,
-    so chains that come back to an earlier name still end.
+    decade order: each step joins the current names to the earliest following
+    rename of that name taking effect by `year`. Renames of one decade may form
+    a chain too; within a decade no name is taken twice, so cycles end.
     """
     r = materialize(_renames(spark, root).where(F.col("eff") <= year))
     ev = _name_events(spark, root)
@@ -128,11 +129,12 @@ def resolve_names_asof(spark: SparkSession, root: str, year: int = 2011, max_ste
     # Earliest appearance: the decade start for a name first seen as renamed
     # away, the effect year for one first seen as a new name.
     frontier = names.select("skey", "key", F.col("key").alias("cur"), F.col("name").alias("cur_name"),
-                            (F.col("first_at") - 1).alias("t"))
+                            (F.col("first_at") - 1).alias("t"), F.array("key").alias("taken"))
     frontier = materialize(frontier)
     steps = max_steps if max_steps is not None else r.count() + 1
     for _ in range(steps):
-        nxt = frontier.join(r, (frontier["skey"] == r["skey"]) & (frontier["cur"] == r["okey"]) & (r["eff"] > frontier["t"])) \
+        nxt = frontier.join(r, (frontier["skey"] == r["skey"]) & (frontier["cur"] == r["okey"])
+                            & ((r["eff"] > frontier["t"]) | ((r["eff"] == frontier["t"]) & ~F.array_contains(frontier["taken"], r["nkey"])))) \
             .groupBy(frontier["skey"], frontier["key"]).agg(F.min(F.struct(r["eff"], r["nkey"], r["new_name"])).alias("_n"))
         moved = nxt.select("skey", "key", F.col("_n.nkey").alias("_cur"), F.col("_n.new_name").alias("_cur_name"),
                            F.col("_n.eff").alias("_t"))
@@ -141,7 +143,9 @@ def resolve_names_asof(spark: SparkSession, root: str, year: int = 2011, max_ste
             break
         frontier = materialize(joined.select(
             "skey", "key", F.coalesce("_cur", "cur").alias("cur"), F.coalesce("_cur_name", "cur_name").alias("cur_name"),
-            F.coalesce("_t", "t").alias("t")))
+            F.coalesce("_t", "t").alias("t"),
+            F.when(F.col("_t") > F.col("t"), F.array("cur", "_cur")).when(F.col("_t") == F.col("t"), F.array_append("taken", F.col("_cur")))
+            .otherwise(F.col("taken")).alias("taken")))
     final_names = names.select("skey", F.col("key").alias("cur"), F.col("name").alias("_canon"))
     out = frontier.join(names.select("skey", "key", "state_ut", "name"), ["skey", "key"]).join(
         final_names, ["skey", "cur"], "left")
@@ -208,7 +212,7 @@ def district_history_graph(spark: SparkSession, root: str, max_depth: int | None
     """
     edges = materialize(_parent_edges(spark, root))
     recs = edges.select("skey", "ckey", "year").distinct()
-    # Each ancestor step uses the parent's latest creation before the child's year.
+    # Each ancestor step follows every creation of the parent before the child's year.
     first = edges.select("state_ut", "skey", F.col("ckey").alias("dkey"), F.col("new_district").alias("district"),
                          F.col("pkey").alias("akey"), F.col("parent").alias("ancestor"),
                          F.col("year").alias("_child_year"), F.lit(1).alias("depth"))
@@ -219,7 +223,7 @@ def district_history_graph(spark: SparkSession, root: str, max_depth: int | None
     for depth in range(2, limit + 1):
         older = frontier.join(recs.withColumnRenamed("ckey", "akey").withColumnRenamed("year", "_ay"), ["skey", "akey"]) \
             .where((F.col("_ay") < F.col("_y")) | F.col("_y").isNull()) \
-            .groupBy("state_ut", "skey", "dkey", "district", "akey").agg(F.max("_ay").alias("_ay"))
+            .select("state_ut", "skey", "dkey", "district", "akey", "_ay").distinct()
         step = older.join(edges.select("skey", F.col("ckey").alias("akey"), F.col("year").alias("_ay"),
                                        F.col("pkey").alias("_nkey"), F.col("parent").alias("_nname")), ["skey", "akey", "_ay"])
         nxt = step.select("state_ut", "skey", "dkey", "district", F.col("_nkey").alias("akey"),

@@ -186,7 +186,8 @@ def link_by_code(spark: SparkSession, root: str, year: int = 2020) -> DataFrame:
 
 def ndvi_trend(spark: SparkSession, root: str, min_years: int = 3) -> DataFrame:
     """Least-squares slope of yearly mean NDVI per district (per year)."""
-    yearly = zonal_stats(spark, root, "ndvi_16day").select("zone_uid", "year", "mean")
+    clean = clean_product(spark, root, "ndvi_16day").select("px", "py", "year", "value")
+    yearly = join_pixel_map(clean, pixel_map(spark, root)).groupBy("zone_uid", "year").agg(F.avg("value").alias("mean"))
     return yearly.groupBy("zone_uid").agg(
         F.count("*").alias("years"), ols_slope("year", "mean").alias("slope")
     ).where(F.col("years") >= min_years)

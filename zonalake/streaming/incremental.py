@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +25,12 @@ PIXEL_COLUMNS = ["product", "px", "py", "ts", "value", "obs_id", "ingested_at"]
 
 
 def state_root(spark: SparkSession) -> str:
-    """Folder for sinks and streaming checkpoints: the cluster's checkpoint
-    folder when set, else the session's warehouse folder."""
-    ckpt = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    base = ckpt or spark.conf.get("spark.sql.warehouse.dir")
-    return base.rstrip("/")
+    """Folder for sinks and streaming checkpoints, the same in every session:
+    the configured checkpoint folder, else the session's warehouse folder."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not configured and (own := spark.sparkContext.getCheckpointDir()):
+        configured = os.path.dirname(own.rstrip("/"))  # Spark adds a random folder per session
+    return (configured or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def _stream_source(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
@@ -49,8 +51,10 @@ def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
     try:
         return spark.read.parquet(path)
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def _line_key() -> Column:
@@ -62,9 +66,10 @@ def load_features_incrementally(spark: SparkSession, source: str, sink: str, che
     """Stream GeoJSON line files into an append-only feature layer.
 
     Each batch keeps the first delivery (smallest line_id) of every (path,
-    line_no, text), drops keys the layer or the rejects already hold, and
-    appends accepted lines to `sink/layer` and bad lines, once each, to
-    `sink/rejects`.
+    line_no, text), drops those that the layer or the rejects already hold
+    with the same or a smaller line_id, and appends accepted lines to
+    `sink/layer` and bad lines to `sink/rejects`. `feature_table` reads the
+    smallest line_id of each line, whatever order the files arrived in.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         b = batch.where(~F.col("text").rlike(r"^\s*$")).withColumn("_key", _line_key())
@@ -73,7 +78,9 @@ def load_features_incrementally(spark: SparkSession, source: str, sink: str, che
         for part in ("layer", "rejects"):
             done = _table_or_none(spark, f"{sink}/{part}")
             if done is not None:
-                first = first.join(done.select("_key"), "_key", "left_anti")
+                stored = done.groupBy("_key").agg(F.min("line_id").alias("_stored"))
+                first = first.join(stored, "_key", "left").where(
+                    F.col("_stored").isNull() | (F.col("line_id") < F.col("_stored"))).drop("_stored")
         parsed = parse_features(first, keep=["_key"]).persist()
         parsed.where(F.col("reason").isNull()).select(*LAYER_COLUMNS, "_key").write.mode("append").parquet(
             f"{sink}/layer")
@@ -130,6 +137,12 @@ def clean_pixel_table(spark: SparkSession, sink: str) -> DataFrame:
         F.col("_b.ingested_at").alias("ingested_at"))
 
 
+def feature_table(spark: SparkSession, sink: str) -> DataFrame:
+    """The first delivery of every line of an incrementally loaded layer."""
+    layer = spark.read.parquet(f"{sink}/layer")
+    return layer.groupBy("_key").agg(F.min(F.struct(*LAYER_COLUMNS)).alias("_first")).select("_first.*")
+
+
 def _run_folder(spark: SparkSession, job: str, source: str) -> str:
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     return f"{state_root(spark)}/zonalake-{job}-{tag}"
@@ -141,7 +154,7 @@ def incremental_feature_load(spark: SparkSession, root: str) -> DataFrame:
     source = f"{root.rstrip('/')}/feature_lines.parquet"
     base = _run_folder(spark, "features", source)
     load_features_incrementally(spark, source, f"{base}/sink", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/sink/layer").select(*LAYER_COLUMNS)
+    return feature_table(spark, f"{base}/sink")
 
 
 def pixel_upsert_load(spark: SparkSession, root: str) -> DataFrame:
