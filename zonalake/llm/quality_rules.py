@@ -60,7 +60,9 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     def count(texts: pa.Array) -> pa.Array:
         found = np.array([text_counts(t) for t in texts_as_bytes(texts)], np.int64).reshape(-1, len(COUNTS))
         return pa.StructArray.from_arrays([pa.array(found[:, i].copy()) for i in range(len(COUNTS))], list(COUNTS))
-    return docs.withColumn("text_counts", F.arrow_udf(count, "struct<" + ",".join(f"{c}:bigint" for c in COUNTS) + ">")(text))
+    counted = F.arrow_udf(count, "struct<" + ",".join(f"{c}:bigint" for c in COUNTS) + ">")
+    # Otherwise a filter on the counts would be moved below them, and count every text a second time.
+    return docs.withColumn("text_counts", counted.asNondeterministic()(text))
 
 
 def base_failed(counts: str = "text_counts") -> Column:
