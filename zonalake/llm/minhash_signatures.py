@@ -8,6 +8,7 @@ from zonalake.llm.words import MIX_A, gram_hashes, mixed, word_hashes
 
 HASHES = 128
 BANDS = 32
+KEPT_BITS = 4
 ROWS_AT_ONCE = 1024
 _random = np.random.default_rng(20240229)
 FACTORS = _random.integers(0, 1 << 31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -42,10 +43,12 @@ def band_keys(least: np.ndarray) -> np.ndarray:
 
 
 def low_bits(least: np.ndarray) -> np.ndarray:
-    """The lowest bit of each minimum, packed into two 64-bit numbers. Minima are
-    spread first, since the last bit of a product follows that of its factor."""
+    """The lowest `KEPT_BITS` bits of each minimum. One pair of 64-bit numbers
+    holds the last bit of all minima, the next pair the bit before it, and so on.
+    Minima are spread first, since the last bit of a product follows that of its factor."""
     spread = mixed(least.astype(np.uint64) + (np.arange(HASHES, dtype=np.uint64) << np.uint64(32)))
-    return np.packbits((spread & np.uint64(1)).astype(np.uint8)).view(np.uint64)
+    planes = spread >> np.arange(KEPT_BITS, dtype=np.uint64)[:, None] & np.uint64(1)
+    return np.packbits(planes.astype(np.uint8), axis=1).view(np.uint64).ravel()
 
 
 def likeness(one: np.ndarray, other: np.ndarray) -> tuple[int, int]:

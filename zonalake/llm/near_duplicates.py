@@ -1,7 +1,7 @@
 """Groups of near-duplicate documents by b-bit MinHash.
 
 Documents with one set of word shingles are one node. Signatures are cut into
-bands; nodes with an equal band are candidates, one bit of each minimum tells
+bands; nodes with an equal band are candidates, the low bits of the minima tell
 most false ones apart, and the full sets decide.
 
 Bands of a large family of copies hold thousands of nodes, and comparing all
@@ -18,7 +18,7 @@ compared directly.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,27 +26,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonalake.llm.components import components
-from zonalake.llm.minhash_signatures import HASHES, band_keys, likeness, low_bits, minima, shingle_set
+from zonalake.llm.minhash_signatures import HASHES, KEPT_BITS, band_keys, likeness, low_bits, minima, shingle_set
 from zonalake.llm.words import MIX_B, mixed, texts_as_bytes
 from zonalake.session import stored
 from zonalake.sources.tables import read_table
 
 BLOCK = 500
-SIGNATURE = "n_shingles bigint, set_a bigint, set_b bigint, low_a bigint, low_b bigint, bands array<bigint>"
+SIGNATURE = "n_shingles bigint, set_a bigint, set_b bigint, low array<bigint>, bands array<bigint>"
 
 
 def _signed(text: bytes, n: int) -> tuple:
     shingles = shingle_set(text, n)
     if not len(shingles):
-        return 0, None, None, None, None, None
+        return 0, None, None, None, None
     least = minima(shingles)
     name = np.array([mixed(shingles).sum(), mixed(shingles ^ MIX_B).sum()], np.uint64).view(np.int64)
-    return len(shingles), *name.tolist(), *low_bits(least).view(np.int64).tolist(), band_keys(least).view(np.int64)
+    return len(shingles), *name.tolist(), low_bits(least).view(np.int64), band_keys(least).view(np.int64)
 
 
 def signatures(text: Column | str, n: int) -> Column:
-    """struct of `SIGNATURE`: size and name of the shingle set, one bit of each
-    minimum, and the keys of its bands; null but for the size without words."""
+    """struct of `SIGNATURE`: size and name of the shingle set, the low bits
+    of its minima, and the keys of its bands; null but for the size without words."""
     fields = [f.split(" ") for f in SIGNATURE.split(", ")]
 
     def sign(texts: pa.Array) -> pa.Array:
@@ -56,16 +56,19 @@ def signatures(text: Column | str, n: int) -> Column:
     return F.arrow_udf(sign, "struct<" + ",".join(f"{name}:{kind}" for name, kind in fields) + ">")(text)
 
 
-def most_bits_apart(percent: int) -> int:
-    """Differing low bits that leave a likeness of `percent` just possible. Half
-    of the unequal minima differ in a bit; 4.5 standard deviations are allowed."""
-    share = (100 - percent) / 200
+def most_minima_apart(percent: int) -> int:
+    """Minima with differing low bits that leave a likeness of `percent` just
+    possible. Unequal minima agree in them by chance once in 2 ** KEPT_BITS
+    times; 4.5 standard deviations are allowed."""
+    share = (100 - percent) / 100 * (1 - 0.5 ** KEPT_BITS)
     return int(HASHES * share + 4.5 * (HASHES * share * (1 - share)) ** 0.5) + 1
 
 
 def _may_be_near(one: str, other: str, percent: int) -> Column:
-    apart = sum((F.bit_count(F.col(f"{one}.{half}").bitwiseXOR(F.col(f"{other}.{half}"))) for half in ("low_a", "low_b")), F.lit(0))
-    return apart <= most_bits_apart(percent)
+    def apart(half: int) -> Column:
+        planes = (F.col(one)[i].bitwiseXOR(F.col(other)[i]) for i in range(half, 2 * KEPT_BITS, 2))
+        return F.bit_count(reduce(Column.bitwiseOR, planes))
+    return apart(0) + apart(1) <= most_minima_apart(percent)
 
 
 def compared(pairs: DataFrame, texts: DataFrame, n: int) -> DataFrame:
@@ -180,7 +183,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, text: str =
     signed = stored(named.withColumn("signature", signatures("text", n)).select(key, "near_row", "signature.*"), "signatures")
     name = ["set_a", "set_b"]
     sets = stored(signed.where("n_shingles > 0").groupBy(*name)
-                  .agg(F.min("near_row").alias("node"), F.min(key).alias("first_key"), F.first(F.struct("low_a", "low_b")).alias("low"), F.first("bands").alias("bands")), "sets")
+                  .agg(F.min("near_row").alias("node"), F.min(key).alias("first_key"), F.first("low").alias("low"), F.first("bands").alias("bands")), "sets")
     links = near_duplicate_links(sets.select("node", "low", "bands"), named.select(F.col("near_row").alias("node"), "text"), n, percent)
     placed = _with_component(sets.select(*name, "node", "first_key"), components(links))
     first = placed.groupBy("component").agg(F.min("first_key").alias("component_id"))
