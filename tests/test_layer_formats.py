@@ -1,5 +1,6 @@
 """Layer readers, projections and simplification on small hand-made inputs."""
 
+import json
 import math
 import os
 import struct
@@ -252,3 +253,26 @@ def test_projection_read_from_wkt(spark):
     v = got["merc"].parts[0][0][0]
     assert v.x == pytest.approx(80.0, abs=1e-10) and v.y == pytest.approx(12.0, abs=1e-10)
     assert got["bad"] is None
+
+
+def test_topojson_points_and_single_objects(spark, tmp_path):
+    from zonalake.sources.topojson import topojson_rejects
+    (tmp_path / "a.json").write_text(json.dumps({
+        "type": "Topology", "transform": {"scale": [0.5, 0.5], "translate": [10, 20]}, "arcs": [[[0, 0], [2, 2]]],
+        "objects": {"stops": {"type": "GeometryCollection", "geometries": [
+            {"type": "Point", "id": "p", "coordinates": [2, 4]}, {"type": "MultiPoint", "id": "m", "coordinates": [[0, 0], [2, 2]]},
+            {"type": None, "id": "none"}]}, "road": {"type": "LineString", "id": "r", "arcs": [0]}}}))
+    got = {r.feature_id: (r.geom.kind, [[(v.x, v.y) for v in ring] for part in r.geom.parts for ring in part])
+           for r in read_topojson(spark, str(tmp_path)).collect()}
+    assert got == {"p": ("point", [[(11.0, 22.0)]]), "m": ("point", [[(10.0, 20.0)], [(11.0, 21.0)]]),
+                   "r": ("line", [[(10.0, 20.0), (11.0, 21.0)]])}
+    assert [r.error for r in topojson_rejects(spark, str(tmp_path)).collect()] == ["geometry 2 of stops has the type null"]
+
+
+def test_short_attribute_file_is_an_error():
+    from zonalake.sources.shapefile import _dbf_rows
+    field = b"name".ljust(11, b"\0") + b"C" + bytes(4) + bytes([4]) + bytes(15)
+    whole = struct.pack("<4xIHH20x", 2, 65, 5) + field + b"\r" + b" ab   cd  "
+    assert _dbf_rows(whole, "ascii") == [{"name": "ab"}, {"name": "cd"}]
+    with pytest.raises(ValueError, match="record 2 of 2"):
+        _dbf_rows(whole[:-3], "ascii")

@@ -67,3 +67,27 @@ def test_overlay_edge_cases(spark):
     assert got[(1, 11)] == pytest.approx(1.0, abs=1e-12)
     assert got[(2, 10)] == pytest.approx(3.0, abs=1e-12)
     assert (2, 11) not in got and (1, 12) not in got and (2, 12) not in got
+
+
+def test_dissolved_rings_where_corners_touch(spark):
+    def squares(state, corners):
+        return [(state, i, _poly([(x, y), (x, y + 1), (x + 1, y + 1), (x + 1, y), (x, y)])) for i, (x, y) in enumerate(corners)]
+    # b: a hole in the middle whose corner touches the notch in the outer ring.
+    notched = [(x, y) for x in range(3) for y in range(3) if (x, y) not in ((1, 1), (2, 2))]
+    zones = spark.createDataFrame(squares("a", [(0, 0), (1, 1)]) + squares("b", notched), f"state_code string, zone_uid long, geom {GEOM}")
+    labelled = overlay._state_edges(zones)
+    got = {r.state_code: tuple(r)[1:] for r in overlay.dissolved(zones, labelled).collect()}
+    assert got == {"a": (2, 2, 2.0), "b": (7, 2, 7.0)}
+    layer = overlay.union_polygons(labelled).withColumn("area", F.expr(G.planar_area_sql("geom")))
+    shapes = {r.state_code: ([len(p) for p in r.geom.parts], r.area, r.open_rings) for r in layer.collect()}
+    assert shapes == {"a": ([1, 1], 2.0, 0), "b": ([2], 7.0, 0)}
+
+
+def test_small_overlaps_are_kept(spark):
+    def square(x, y, size):
+        return _poly([(x, y), (x, y + size), (x + size, y + size), (x + size, y), (x, y)])
+    left = spark.createDataFrame([(1, square(77.5, 13.0, 1e-5))], f"zone_uid long, geom {GEOM}")
+    right = spark.createDataFrame([(10, square(77.5 + 9.9e-6, 13.0 + 9.9e-6, 1e-5)), (11, square(77.5 - 1e-5, 13.0, 1e-5))],
+                                  f"zone_uid long, geom {GEOM}")
+    got = {r.r_uid: r.shared_area for r in overlay_areas(left, right).collect()}
+    assert set(got) == {10} and got[10] == pytest.approx(1e-14, rel=1e-3)

@@ -43,7 +43,8 @@ def _inside_sql(edges_norm: str, x: str, y: str) -> str:
     return G.contains_sql(edges_norm, x, y)
 
 
-def _boundary_inside_sql(mine: str, theirs: str, theirs_norm: str, count_same: bool) -> str:
+def _boundary_inside_sql(mine: str, theirs: str, theirs_norm: str, count_same: bool,
+                         origin: tuple[str, str]) -> str:
     """Integral of (x dy - y dx)/2 over pieces of `mine` inside the other polygon.
 
     `mine`/`theirs` are directed edge arrays; `theirs_norm` the other's edges
@@ -52,6 +53,8 @@ def _boundary_inside_sql(mine: str, theirs: str, theirs_norm: str, count_same: b
     it. A piece that runs along the other boundary (collinear, within a
     relative 1e-9) counts only when both run the same way and `count_same`;
     any other piece counts when its midpoint is inside the other polygon.
+    The integral is taken from `origin`, a point near the polygons, so that
+    small areas are not lost in the rounding of large coordinates.
     """
     cross = ("(({e}.bx - {e}.ax) * (_o.by - _o.ay) - ({e}.by - {e}.ay) * (_o.bx - _o.ax))")
     t_num = ("((_o.ax - {e}.ax) * (_o.by - _o.ay) - (_o.ay - {e}.ay) * (_o.bx - _o.ax))")
@@ -84,8 +87,9 @@ def _boundary_inside_sql(mine: str, theirs: str, theirs_norm: str, count_same: b
              f"((({mx}) - _o.ax) * (_o.bx - _o.ax) + (({my}) - _o.ay) * (_o.by - _o.ay)) > 0 AND "
              f"((({mx}) - _o.bx) * (_o.ax - _o.bx) + (({my}) - _o.by) * (_o.ay - _o.by)) > 0)")
     same_way = f"({dx} * (_o.bx - _o.ax) + {dy} * (_o.by - _o.ay) > 0)"
-    term = (f"({px.format(t='_ts[_j]')} * {py.format(t='_ts[_j + 1]')} - "
-            f"{px.format(t='_ts[_j + 1]')} * {py.format(t='_ts[_j]')}) / 2D")
+    ox, oy = origin
+    term = (f"(({px.format(t='_ts[_j]')} - {ox}) * ({py.format(t='_ts[_j + 1]')} - {oy}) - "
+            f"({px.format(t='_ts[_j + 1]')} - {ox}) * ({py.format(t='_ts[_j]')} - {oy})) / 2D")
     shared = term if count_same else "0D"
     piece = (f"CASE WHEN exists(_nb, _o -> {along} AND {same_way}) THEN {shared} "
              f"WHEN exists(_nb, _o -> {along}) THEN 0D "
@@ -100,10 +104,10 @@ def _boundary_inside_sql(mine: str, theirs: str, theirs_norm: str, count_same: b
     return f"aggregate(filter({mine}, _de -> {len2} > 0), 0D, (_s, _de) -> _s + {per_edge})"
 
 
-def intersection_area_sql(a_dir: str, b_dir: str, a_norm: str, b_norm: str) -> str:
+def intersection_area_sql(a_dir: str, b_dir: str, a_norm: str, b_norm: str, origin: tuple[str, str]) -> str:
     """Planar area of A ∩ B from directed and normalised edge arrays."""
-    return (f"({_boundary_inside_sql(a_dir, b_dir, b_norm, True)} + "
-            f"{_boundary_inside_sql(b_dir, a_dir, a_norm, False)})")
+    return (f"({_boundary_inside_sql(a_dir, b_dir, b_norm, True, origin)} + "
+            f"{_boundary_inside_sql(b_dir, a_dir, a_norm, False, origin)})")
 
 
 def candidate_pairs(left: DataFrame, right: DataFrame, cell: float = 0.5) -> DataFrame:
@@ -137,17 +141,24 @@ def prepare(zones: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def overlay_areas(left: DataFrame, right: DataFrame, cell: float = 0.5, min_area: float = 1e-12) -> DataFrame:
+def overlay_areas(left: DataFrame, right: DataFrame, cell: float = 0.5) -> DataFrame:
     """l_uid, r_uid, shared_area, l_area, r_area for every pair of polygons
-    (from two layers) overlapping with positive area."""
+    (from two layers) overlapping with positive area.
+
+    Polygons that only touch can get a tiny area from rounded coordinates; it
+    is at most the rounding error times the length of the border, which
+    depends on the size of the polygons, so small ones lose no overlap.
+    """
     pairs = candidate_pairs(prepare(left, "l_"), prepare(right, "r_"), cell)
     # Pair rows are few bytes but much CPU each, and AQE would coalesce them
     # by bytes into a task or two; an explicit count keeps every core busy.
     pairs = pairs.repartition(cpu_partitions(pairs.sparkSession))
-    area = F.expr(intersection_area_sql("l_dir", "r_dir", "l_norm", "r_norm"))
+    area = F.expr(intersection_area_sql("l_dir", "r_dir", "l_norm", "r_norm", ("l_bbox.xmin", "l_bbox.ymin")))
+    noise = F.expr(f"{2.0 ** -50!r} * greatest(abs(l_bbox.xmin), abs(l_bbox.xmax), abs(l_bbox.ymin), abs(l_bbox.ymax)) * least("
+                   "l_bbox.xmax - l_bbox.xmin + l_bbox.ymax - l_bbox.ymin, r_bbox.xmax - r_bbox.xmin + r_bbox.ymax - r_bbox.ymin)")
     # Each pair is one row, so the aggregate only fixes where the area is
     # computed: in the spread-out partitions, once. A filter on a plain
     # projection would be copied below the repartition and compute it twice.
     out = pairs.groupBy("l_uid", "r_uid").agg(
-        F.sum(area).alias("shared_area"), F.max("l_area").alias("l_area"), F.max("r_area").alias("r_area"))
-    return out.where(F.col("shared_area") > min_area)
+        F.sum(area).alias("shared_area"), F.max("l_area").alias("l_area"), F.max("r_area").alias("r_area"), F.max(noise).alias("_noise"))
+    return out.where(F.col("shared_area") > F.col("_noise")).drop("_noise")

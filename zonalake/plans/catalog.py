@@ -43,11 +43,12 @@ def read_manifests(spark: SparkSession, root: str) -> DataFrame:
                     F.when(F.col("reason").isNull(), keys).cast("int").alias("keys"))
 
 
-def write_manifest_rejects(spark: SparkSession, root: str, out: str) -> int:
-    """Write the set-aside table of bad manifests; returns how many there are."""
-    bad = read_manifests(spark, root).where(~F.col("ok")).select("path", "reason")
-    bad.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).count()
+def write_manifests(spark: SparkSession, root: str, out: str) -> None:
+    """Write the verdict on every manifest, the set-aside table of bad ones and their count."""
+    read_manifests(spark, root).write.parquet(f"{out}/manifests")
+    bad = spark.read.parquet(f"{out}/manifests").where(~F.col("ok")).select("path", "reason")
+    bad.write.parquet(f"{out}/rejects")
+    bad.agg(F.count("*").alias("bad")).write.json(f"{out}/summary")
 
 
 def manifest_validation_run(spark: SparkSession, root: str) -> DataFrame:
@@ -57,8 +58,12 @@ def manifest_validation_run(spark: SparkSession, root: str) -> DataFrame:
 
 def validation_summary(spark: SparkSession, root: str) -> DataFrame:
     """checked, passed, failed and the overall failure flag, in one row."""
-    docs = table(spark, root, "manifest_docs").select("path")
-    failing = manifest_validation_run(spark, root).select("path").distinct().withColumn("_bad", F.lit(True))
+    return _summary(table(spark, root, "manifest_docs"), manifest_validation_run(spark, root))
+
+
+def _summary(manifests: DataFrame, violations: DataFrame) -> DataFrame:
+    docs = manifests.select("path")
+    failing = violations.select("path").distinct().withColumn("_bad", F.lit(True))
     per = docs.join(failing, "path", "left")
     return per.agg(
         F.count("*").alias("checked"),
@@ -69,8 +74,9 @@ def validation_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def write_validation(spark: SparkSession, root: str, out: str) -> bool:
     """Write violations and the summary; returns True when any manifest fails."""
-    manifest_validation_run(spark, root).write.mode("overwrite").parquet(f"{out}/violations")
-    validation_summary(spark, root).write.mode("overwrite").json(f"{out}/summary")
+    manifest_validation_run(spark, root).write.parquet(f"{out}/violations")
+    violations = spark.read.parquet(f"{out}/violations")
+    _summary(table(spark, root, "manifest_docs"), violations).write.json(f"{out}/summary")
     return bool(spark.read.json(f"{out}/summary").first()["any_failed"])
 
 
@@ -122,9 +128,8 @@ def export_catalog_records(spark: SparkSession, root: str, release_page_url: str
 
 def write_catalog_records(spark: SparkSession, root: str, out: str) -> None:
     """The same records as JSON lines and as Parquet."""
-    recs = export_catalog_records(spark, root)
-    recs.write.mode("overwrite").json(f"{out}/json")
-    recs.write.mode("overwrite").parquet(f"{out}/parquet")
+    export_catalog_records(spark, root).write.parquet(f"{out}/parquet")
+    spark.read.parquet(f"{out}/parquet").write.json(f"{out}/json")
 
 
 def label_to_bytes(spark: SparkSession, root: str) -> DataFrame:
@@ -241,6 +246,9 @@ def resolve_files(spark: SparkSession, root: str, datasets: DataFrame,
     return declared.unionByName(scanned).unionByName(released)
 
 
+CATALOG_COLUMNS = ["dataset_path", "name", "title", "category", "storage", "release_tag", "license_id", "file_count"]
+
+
 def catalog_build(spark: SparkSession, root: str) -> DataFrame:
     """One catalog row per usable manifest with its resolved file count."""
     ds = catalog_datasets(spark, root)
@@ -254,12 +262,12 @@ def write_catalog(spark: SparkSession, root: str, out: str) -> None:
     """Publish the quarantine of unparseable manifests and the catalog, sorted
     by category, name and path, with each dataset's ordered file list nested."""
     parsed = parsed_manifests(spark, root)
-    parsed.where(F.col("reason").isNotNull()).select("path", "reason").write.mode("overwrite").parquet(f"{out}/quarantine")
+    parsed.where(F.col("reason").isNotNull()).select("path", "reason").write.parquet(f"{out}/quarantine")
     ds = catalog_datasets(spark, root)
     files = resolve_files(spark, root, ds)
     nested = files.groupBy("dataset_path").agg(F.array_sort(F.collect_list(F.struct(
         "sort_key", "name", "format", "size", "storage", "download_url"))).alias("_files")).select(
         "dataset_path", F.transform("_files", lambda f: f.dropFields("sort_key")).alias("files"))
     cat = ds.drop("files").join(nested, "dataset_path", "left").withColumn(
-        "file_count", F.coalesce(F.size("files"), F.lit(0)))
-    cat.orderBy("category", "name", "path").write.mode("overwrite").parquet(f"{out}/catalog")
+        "file_count", F.coalesce(F.size("files"), F.lit(0)).cast("long"))
+    cat.orderBy("category", "name", "path").write.parquet(f"{out}/catalog")

@@ -63,8 +63,8 @@ def load_attribute_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_attribute_tables(spark: SparkSession, root: str, out: str) -> None:
-    new_districts_typed(spark, root).write.mode("overwrite").parquet(f"{out}/new_districts")
-    name_changes_typed(spark, root).write.mode("overwrite").parquet(f"{out}/name_changes")
+    new_districts_typed(spark, root).write.parquet(f"{out}/new_districts")
+    name_changes_typed(spark, root).write.parquet(f"{out}/name_changes")
 
 
 def _renames(spark: SparkSession, root: str) -> DataFrame:

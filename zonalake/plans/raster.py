@@ -91,13 +91,13 @@ def export_features(spark: SparkSession, root: str) -> DataFrame:
 
 def write_features_by_year(features: DataFrame, out: str) -> None:
     """One folder of GeoJSON lines per year (year=YYYY/part-*.txt)."""
-    features.select("year", "feature_json").write.mode("overwrite").partitionBy("year").text(out)
+    features.select("year", "feature_json").write.partitionBy("year").text(out)
 
 
 def write_radiance_panel(spark: SparkSession, root: str, out: str) -> None:
     """Publish the panel as Parquet and its GeoJSON lines, one folder per year."""
-    panel = radiance_panel(spark, root)
-    panel.write.mode("overwrite").parquet(f"{out}/panel")
+    radiance_panel(spark, root).write.parquet(f"{out}/panel")
+    panel = spark.read.parquet(f"{out}/panel")
     write_features_by_year(_feature_json(zones_of(spark, root), panel, PANEL_STATS), f"{out}/features")
 
 

@@ -193,7 +193,7 @@ def encode_wkb(df: DataFrame, column: str = "geom") -> DataFrame:
 def write_geoparquet(layer: DataFrame, path: str, rows_per_file: int | None = None,
                      partition_by: list[str] | None = None) -> None:
     """Write `layer` as a GeoParquet layer (one or more part files)."""
-    w = encode_wkb(layer).write.mode("overwrite")
+    w = encode_wkb(layer).write
     if rows_per_file:
         w = w.option("maxRecordsPerFile", rows_per_file)
     if partition_by:

@@ -109,7 +109,7 @@ def _dbf_rows(buf: bytes | None, encoding: str) -> list[dict]:
     for r in range(nrec):
         at = hlen + r * rlen
         if at + rlen > len(buf):
-            break
+            raise ValueError(f"the .dbf file ends in record {r + 1} of {nrec}")
         rec, pos = {}, at + 1
         for name, length in fields:
             text = buf[pos:pos + length].decode(encoding, errors="replace").strip()
@@ -191,6 +191,8 @@ def _decode_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     encoding = "latin-1"
                 nums = _shp_records(shp, b)
                 attrs = _dbf_rows(dbf, encoding)
+                if dbf and len(attrs) != len(nums):
+                    raise ValueError(f"{len(nums)} shapes, but {len(attrs)} attribute records")
             except (ValueError, IndexError, KeyError, OSError, zipfile.BadZipFile, struct.error) as exc:
                 # A set whose files cannot be decoded becomes one reject row.
                 empty = _Builder()

@@ -15,15 +15,16 @@ arcs and geometries of all files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+GEOMETRY = "type: string, id: string, properties: map<string, string>, arcs: string, coordinates: string"
 TOPOLOGY_SCHEMA = (
     "type string, transform struct<scale: array<double>, translate: array<double>>, "
-    "objects map<string, struct<type: string, geometries: array<struct<type: string, id: string, "
-    "properties: map<string, string>, arcs: string>>>>, arcs array<array<array<double>>>"
+    f"objects map<string, struct<{GEOMETRY}, geometries: array<struct<{GEOMETRY}>>>>, arcs array<array<array<double>>>"
 )
 _KIND = {"Polygon": "polygon", "MultiPolygon": "polygon", "LineString": "line", "MultiLineString": "line"}
+_POINTS = ("Point", "MultiPoint")
 
 
 def read_topology_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
@@ -51,18 +52,42 @@ def decode_arcs(docs: DataFrame) -> DataFrame:
         "source", "arc_id", F.expr("transform(_p, _v -> named_struct('x', _v.x, 'y', _v.y))").alias("pts"))
 
 
+def geometries(docs: DataFrame) -> DataFrame:
+    """source, t, object, geom_no, _g: every geometry of every object, which
+    is a collection of geometries or a single one."""
+    fields = F.struct(*[F.col(f"_o.{name}") for name in ("type", "id", "properties", "arcs", "coordinates")])
+    objs = docs.select("source", F.col("doc.transform").alias("t"), F.explode("doc.objects").alias("object", "_o"))
+    members = F.when(F.col("_o.type") == "GeometryCollection", F.col("_o.geometries")).otherwise(F.array(fields))
+    return objs.select("source", "t", "object", F.posexplode(members).alias("geom_no", "_g"))
+
+
+def _feature_id() -> Column:
+    return F.coalesce(F.col("_g.id"), F.col("geom_no").cast("string")).alias("feature_id")
+
+
+def point_features(docs: DataFrame) -> DataFrame:
+    """Points and sets of points, which hold their own coordinates, one part per point."""
+    g = geometries(docs).where(F.col("_g.type").isin(*_POINTS))
+    pts = F.when(F.col("_g.type") == "Point", F.array(F.from_json("_g.coordinates", "array<double>"))).otherwise(
+        F.from_json("_g.coordinates", "array<array<double>>"))
+
+    def placed(p: Column, axis: int) -> Column:
+        return F.coalesce(p[axis] * F.col("t.scale")[axis] + F.col("t.translate")[axis], p[axis])
+    parts = F.transform(pts, lambda p: F.array(F.array(F.struct(placed(p, 0).alias("x"), placed(p, 1).alias("y")))))
+    return g.select("source", "object", _feature_id(), F.col("_g.properties").alias("props"),
+                    F.struct(F.lit("point").alias("kind"), parts.alias("parts")).alias("geom"))
+
+
 def geometry_refs(docs: DataFrame) -> DataFrame:
     """One row per arc reference: source, object, geom_no, feature_id, props,
     kind, part, ring, k, ref."""
-    objs = docs.select("source", F.explode("doc.objects").alias("object", "_o"))
-    g = objs.select("source", "object", F.posexplode("_o.geometries").alias("geom_no", "_g"))
-    g = g.where(F.col("_g.type").isin(*_KIND))
+    g = geometries(docs).where(F.col("_g.type").isin(*_KIND))
     nested = (F.when(F.col("_g.type") == "Polygon", F.array(F.from_json("_g.arcs", "array<array<long>>")))
               .when(F.col("_g.type") == "MultiPolygon", F.from_json("_g.arcs", "array<array<array<long>>>"))
               .when(F.col("_g.type") == "LineString", F.array(F.array(F.from_json("_g.arcs", "array<long>"))))
               .otherwise(F.transform(F.from_json("_g.arcs", "array<array<long>>"), lambda line: F.array(line))))
     kind = F.create_map(*[F.lit(v) for kv in _KIND.items() for v in kv])[F.col("_g.type")]
-    g = g.select("source", "object", "geom_no", F.coalesce(F.col("_g.id"), F.col("geom_no").cast("string")).alias("feature_id"),
+    g = g.select("source", "object", "geom_no", _feature_id(),
                  F.col("_g.properties").alias("props"), kind.alias("kind"), nested.alias("_parts"))
     r = g.select("source", "object", "geom_no", F.posexplode("_parts").alias("part", "_rings"))
     r = r.select("source", "object", "geom_no", "part", F.posexplode("_rings").alias("ring", "_refs"))
@@ -91,11 +116,16 @@ def read_topojson(spark: SparkSession, path: str, glob: str | None = None) -> Da
                    "_p -> transform(filter(_rs, _q -> _q.part = _p), _q -> _q._ring))")
     geoms = geoms.select("source", "object", "geom_no", parts.alias("_parts"))
     return feats.join(geoms, ["source", "object", "geom_no"]).select(
-        "source", "object", "feature_id", "props", F.struct(F.col("kind"), F.col("_parts").alias("parts")).alias("geom"))
+        "source", "object", "feature_id", "props", F.struct(F.col("kind"), F.col("_parts").alias("parts")).alias("geom")
+    ).unionByName(point_features(docs))
 
 
 def topojson_rejects(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """source, error of every file under `path` that is not a topology."""
+    """source, error of every file under `path` that is not a topology, and of
+    every geometry of a type that `read_topojson` does not return."""
     docs = read_topology_files(spark, path, glob)
+    known = F.coalesce(F.col("_g.type").isin(*_KIND, *_POINTS), F.lit(False))
+    others = geometries(docs.where(F.col("doc.type") == "Topology")).where(~known).select("source", F.format_string(
+        "geometry %d of %s has the type %s", "geom_no", "object", F.coalesce("_g.type", F.lit("null"))).alias("error"))
     return docs.where(F.col("doc").isNull() | (F.col("doc.type") != "Topology") | F.col("doc.type").isNull()).select(
-        "source", F.lit("not a TopoJSON topology").alias("error"))
+        "source", F.lit("not a TopoJSON topology").alias("error")).unionByName(others)
