@@ -7,16 +7,16 @@ which a district-year of a daily product on a fine grid can overflow.
 
 1. Per group, the count and two approximate quantiles (a bounded sketch,
    combined map-side) that bracket the middle ranks.
-2. Per group, the number of values below the bracket and the values inside
-   it (a small fraction of the group) are aggregated; the middle ranks are
-   then read from the sorted bracket.
+2. Per group, the number of values below the bracket and the distinct values
+   inside it with their counts (a small fraction of the group, however often
+   values repeat) are aggregated; running counts give the middle ranks.
 3. Groups where the sketch missed (the check of step 2 fails) take Spark's
    exact median over their own values only. This pass runs only when some
    group missed.
 
-The per-group tables of steps 1 and 2 (one row per group) are materialised,
-so the bracket table is broadcast after its rows are counted and the miss
-check costs nothing. The result equals the exact median (the mean of the
+The values are stored once, so no step computes them again, and so are the
+per-group tables of steps 1 and 2 (one row per group): the bracket table is
+broadcast after its rows are counted, and the miss check costs nothing. The result equals the exact median (the mean of the
 middle two for even counts) for every group.
 
 Use it where a group grows with the observations (all values of a district
@@ -30,9 +30,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonalake.operators.sizing import bounded_broadcast
-from zonalake.session import materialize
+from zonalake.session import materialize, stored
 
-# Sketch accuracy of the bracket; about 4 / accuracy of a group is collected.
+# Sketch accuracy of the bracket; about 4 / accuracy of a group's distinct values is collected.
 MEDIAN_ACCURACY = 10_000
 
 
@@ -48,32 +48,29 @@ def bracketed_median(values: DataFrame, keys: list[str], value: str = "value",
     `value` per group, computed without gathering whole groups. The bracket
     spans the quantiles 0.5 -/+ `margin` (default twice the sketch's rank
     error, 2 / accuracy)."""
-    v = F.col(value)
-    vals = values.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull())
+    vals = stored(values.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull()), "median-values")
     eps = 2.0 / accuracy if margin is None else margin
     brackets = vals.groupBy(*keys).agg(
         F.percentile_approx("_v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_q"))
     brackets = materialize(brackets.select(*keys, F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi")))
     tagged = vals.join(bounded_broadcast(brackets), keys)
-    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    agg = tagged.groupBy(*keys).agg(
-        F.count("*").alias("_n"),
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.array_sort(F.collect_list(F.when(inside, F.col("_v")))).alias("_in"),
-        *(extra or []))
-    k1 = F.floor((F.col("_n") - 1) / 2)
-    k2 = F.floor(F.col("_n") / 2)
-    ok = (F.col("_below") <= k1) & (F.col("_below") + F.size("_in") > k2)
-    picked = (F.element_at("_in", (k1 - F.col("_below") + 1).cast("int"))
-              + F.element_at("_in", (k2 - F.col("_below") + 1).cast("int"))) / 2
-    done = materialize(agg.withColumn("_ok", ok).withColumn("median", F.when(F.col("_ok"), picked)).drop("_in"))
-    missed = done.where(~F.col("_ok")).select(*keys)
+    whole = tagged.groupBy(*keys).agg(F.count("*").alias("_n"), F.count_if(F.col("_v") < F.col("_lo")).alias("_below"), *(extra or []))
+    inside = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).groupBy(*keys, "_v").agg(F.count("*").alias("_c"))
+    inside = inside.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_v", "_c"))).alias("_in"))
+
+    def at_rank(rank: str) -> str:
+        """The value at a rank counted from 0: the first whose running count exceeds it."""
+        return (f"aggregate(_in, named_struct('seen', _below, 'v', cast(null as double)), (_s, _x) -> named_struct("
+                f"'seen', _s.seen + _x._c, 'v', CASE WHEN _s.seen <= {rank} AND _s.seen + _x._c > {rank} THEN cast(_x._v as double) ELSE _s.v END)).v")
+    median = F.expr(f"({at_rank('(_n - 1) div 2')} + {at_rank('_n div 2')}) / 2")
+    # Null when the bracket missed a middle rank.
+    done = materialize(whole.join(inside, keys, "left").withColumn("median", median).drop("_in", "_n", "_below"))
+    missed = done.where(F.col("median").isNull()).select(*keys)
     if missed.limit(1).count() == 0:
-        return done.drop("_n", "_below", "_ok")
+        return done
     redo = vals.join(bounded_broadcast(missed), keys, "left_semi").groupBy(*keys).agg(
         F.median("_v").alias("_exact"))
-    out = done.join(redo, keys, "left").withColumn("median", F.coalesce("median", "_exact"))
-    return out.drop("_n", "_below", "_ok", "_exact")
+    return done.join(redo, keys, "left").withColumn("median", F.coalesce("median", "_exact")).drop("_exact")
 
 
 def zone_year_stats(values: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
