@@ -49,29 +49,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    try:
-        checkpoint_dir(spark)
-        return True
-    except RuntimeError:
-        return False
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and return a DataFrame reading the stored result.
 
     Used for small derived tables that a job reads several times (parsed
     manifests, zone indexes), so their expressions are planned and evaluated
-    once. With a shared checkpoint folder the result is written there, which
-    cuts the lineage and survives lost executors; otherwise it is persisted
-    to memory and disk.
+    once. The result is written to the shared checkpoint folder, which cuts
+    the lineage and survives lost executors.
     """
-    if has_checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    from pyspark import StorageLevel
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    shared_dir(df.sparkSession)
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def shared_dir(spark: SparkSession) -> str:
