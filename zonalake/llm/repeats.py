@@ -37,6 +37,8 @@ RUN = 6
 PLACES = WINDOW - RUN + 1
 GROUP_SLICES = 2000
 TREE_WORDS = 400_000
+# Slices of so many texts are held as Python objects at a time.
+TEXTS_AT_ONCE = 100
 WORD_AND_SPACE = re.compile(rb"[^\x20\x09-\x0d]+[\x20\x09-\x0d]*")
 _INVERSE = np.uint64(pow(int(MIX_A), -1, 1 << 64))
 
@@ -137,7 +139,8 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _fetched(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The words of wanted slices; for those of `large` runs, hashes of their windows."""
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        few = (batch.slice(i, TEXTS_AT_ONCE) for batch in batches for i in range(0, batch.num_rows, TEXTS_AT_ONCE))
+        for batch in few:
             rows = []
             for text, parts in zip(texts_as_bytes(batch.column("text")), batch.column("wanted").to_pylist()):
                 words = text.split()
