@@ -93,3 +93,16 @@ def test_parent_parsing_keeps_known_names_with_and(spark):
     assert g[("I", "F")] == 1 and g[("I", "C")] == 2 and g[("I", "A")] == 3 and g[("I", "X")] == 2
     units = {r.district: (r.unit_id, r.size) for r in history.stable_units(spark, root).collect()}
     assert units["I"] == ("a", 11) and units["X"] == ("a", 11)
+
+
+def test_later_path_opens_more_creations(spark):
+    rows = [("S", None, "1991", "B and C", "D", None), ("S", None, "1960", "A", "B", None), ("S", None, "1985", "E", "C", None),
+            ("S", None, "1980", "A", "E", None), ("S", None, "1970", "X", "A", None),
+            # Reached both from a dated record and from one without a year.
+            ("T", None, "1950", "Q", "P", None), ("T", None, None, "Q", "P", None), ("T", None, "1960", "R", "Q", None)]
+    nd = spark.createDataFrame(rows, "state_ut string, decade string, year string, old_districts string, "
+                                     "new_district string, unnamed_5 string")
+    root = make_root(spark, {"new_districts": nd})
+    got = sorted(tuple(r) for r in history.district_history_graph(spark, root).collect())
+    assert [r[2:] for r in got if r[1] == "D"] == [("A", 2), ("B", 1), ("C", 1), ("E", 2), ("X", 4)]
+    assert [r[2:] for r in got if r[1] == "P"] == [("Q", 1), ("R", 2)]

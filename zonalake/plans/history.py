@@ -15,6 +15,8 @@ from zonalake.operators.sizing import bounded_broadcast
 from zonalake.plans.common import table, zones_of
 from zonalake.session import materialize
 
+LATEST = 2**31 - 1
+
 
 def _trim(c) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
@@ -206,38 +208,39 @@ def district_history_graph(spark: SparkSession, root: str, max_depth: int | None
     older creations, with the smallest depth (1 = direct parent).
 
     A breadth-first walk: each round joins the newest frontier to the
-    creation record of each node that is older than the record it was
-    reached from, keeps pairs not yet seen, and checkpoints. Depth is bounded
-    by the number of records, so cycles end.
+    creations of each node that are older than the record it was reached
+    from, and checkpoints. A pair is visited again only when it is reached
+    from a later record than before, which opens more of its creations. Depth
+    is bounded by the number of records, so cycles end.
     """
     edges = materialize(_parent_edges(spark, root))
     recs = edges.select("skey", "ckey", "year").distinct()
-    # Each ancestor step follows every creation of the parent before the child's year.
+    pair = ["state_ut", "skey", "dkey", "district", "akey"]
+    # A record without a year counts as latest: every dated creation is older.
     first = edges.select("state_ut", "skey", F.col("ckey").alias("dkey"), F.col("new_district").alias("district"),
-                         F.col("pkey").alias("akey"), F.col("parent").alias("ancestor"),
-                         F.col("year").alias("_child_year"), F.lit(1).alias("depth"))
-    seen = materialize(first.groupBy("state_ut", "skey", "dkey", "district", "akey").agg(
-        F.min("ancestor").alias("ancestor"), F.min("depth").alias("depth"), F.max("_child_year").alias("_y")))
+                         F.col("pkey").alias("akey"), F.col("parent").alias("ancestor"), F.lit(1).alias("depth"),
+                         F.coalesce("year", F.lit(LATEST)).alias("_y"))
+    older = edges.where(F.col("year").isNotNull()).select(
+        "skey", F.col("ckey").alias("akey"), F.col("year").alias("_ay"), F.col("pkey").alias("_nkey"), F.col("parent").alias("_nname"))
+    seen = materialize(first.groupBy(*pair).agg(
+        F.min("ancestor").alias("ancestor"), F.min("depth").alias("depth"), F.max("_y").alias("_y")))
     frontier = seen
     limit = max_depth if max_depth is not None else recs.count() + 1
     for depth in range(2, limit + 1):
-        older = frontier.join(recs.withColumnRenamed("ckey", "akey").withColumnRenamed("year", "_ay"), ["skey", "akey"]) \
-            .where((F.col("_ay") < F.col("_y")) | F.col("_y").isNull()) \
-            .select("state_ut", "skey", "dkey", "district", "akey", "_ay").distinct()
-        step = older.join(edges.select("skey", F.col("ckey").alias("akey"), F.col("year").alias("_ay"),
-                                       F.col("pkey").alias("_nkey"), F.col("parent").alias("_nname")), ["skey", "akey", "_ay"])
+        step = frontier.select(*pair, "_y").join(older, ["skey", "akey"]).where(F.col("_ay") < F.col("_y"))
         nxt = step.select("state_ut", "skey", "dkey", "district", F.col("_nkey").alias("akey"),
                           F.col("_nname").alias("ancestor"), F.lit(depth).alias("depth"), F.col("_ay").alias("_y"))
-        new = nxt.join(seen.select("skey", "dkey", "akey"), ["skey", "dkey", "akey"], "left_anti").groupBy(
-            "state_ut", "skey", "dkey", "district", "akey").agg(
+        found = nxt.groupBy(*pair).agg(
             F.min("ancestor").alias("ancestor"), F.min("depth").alias("depth"), F.max("_y").alias("_y"))
-        new = materialize(new)
+        kept = seen.groupBy(*pair).agg(F.max("_y").alias("_kept"))
+        new = materialize(found.join(kept, pair, "left").where(
+            F.col("_kept").isNull() | (F.col("_y") > F.col("_kept"))).drop("_kept"))
         if new.limit(1).count() == 0:
             break
         seen = materialize(seen.unionByName(new))
         frontier = new
-    return seen.where(F.col("dkey") != F.col("akey")).select(
-        "state_ut", "district", "ancestor", F.col("depth").cast("int"))
+    nearest = seen.where(F.col("dkey") != F.col("akey")).groupBy(*pair).agg(F.min(F.struct("depth", "ancestor")).alias("_n"))
+    return nearest.select("state_ut", "district", F.col("_n.ancestor").alias("ancestor"), F.col("_n.depth").cast("int").alias("depth"))
 
 
 def stable_units(spark: SparkSession, root: str) -> DataFrame:
