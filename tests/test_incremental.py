@@ -1,6 +1,12 @@
 """Incremental loads over several runs, on lines invented for the test."""
 
-from zonalake.streaming.incremental import feature_table, load_features_incrementally
+import datetime as dt
+import os
+import time
+from pathlib import Path
+
+from zonalake.streaming.incremental import (clean_pixel_table, feature_table, load_features_incrementally,
+                                            upsert_pixels_incrementally)
 
 LINE = '{"type":"Feature","properties":{"name":"%s"},"geometry":{"type":"Point","coordinates":[77.5,12.9]}}'
 
@@ -14,3 +20,25 @@ def test_later_file_with_smaller_line_id_wins(spark, out_dir):
             spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
         load_features_incrementally(spark, source, sink, progress)
         assert sorted(r.line_id for r in feature_table(spark, sink).collect()) == want
+
+
+def _deliver(df, source, days_old):
+    """Append one file to `source` whose modification time lies `days_old` days back."""
+    before = set(Path(source).glob("*.parquet"))
+    df.coalesce(1).write.mode("append").parquet(source)
+    for path in set(Path(source).glob("*.parquet")) - before:
+        os.utime(path, (time.time() - days_old * 86_400,) * 2)
+
+
+def test_files_of_any_age_are_loaded(spark, out_dir):
+    lines, pixels = f"{out_dir}/lines", f"{out_dir}/pixels"
+    when = dt.datetime(2024, 1, 1)
+    for n, days_old in enumerate((0, 30, 15_000), start=1):
+        _deliver(spark.createDataFrame([(n, "a", n, LINE % n)], "line_id bigint, path string, line_no int, text string"), lines, days_old)
+        load_features_incrementally(spark, lines, f"{out_dir}/layer", f"{out_dir}/layer-progress")
+        assert feature_table(spark, f"{out_dir}/layer").count() == n
+        _deliver(spark.createDataFrame([("p", 1, 1, when + dt.timedelta(n), 1.0, n, when)],
+                                       "product string, px int, py int, ts timestamp, value double, obs_id bigint, ingested_at timestamp"),
+                 pixels, days_old)
+        upsert_pixels_incrementally(spark, pixels, f"{out_dir}/clean", f"{out_dir}/clean-progress")
+        assert clean_pixel_table(spark, f"{out_dir}/clean").count() == n

@@ -22,6 +22,7 @@ from zonalake.sources.features import parse_features
 
 LAYER_COLUMNS = ["line_id", "path", "kind", "x", "y", "name", "ring_count", "confidence"]
 PIXEL_COLUMNS = ["product", "px", "py", "ts", "value", "obs_id", "ingested_at"]
+ANY_AGE = "100000d"  # reaches back past 1970, the earliest time most stores give a file
 
 
 def state_root(spark: SparkSession) -> str:
@@ -35,7 +36,8 @@ def state_root(spark: SparkSession) -> str:
 
 def _stream_source(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    # Spark skips files much older than the newest one seen; deliveries may be of any age.
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     local = path[5:] if path.startswith("file:") else path
