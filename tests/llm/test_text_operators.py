@@ -134,6 +134,21 @@ def test_warc_dictionary_and_damage():
     assert warc.parse_record(records[0][0].replace(b"page 0", b"page 9"))[-1] == "payload differs from its length or digest"
 
 
+def test_warc_payloads_and_foreign_ids(spark, tmp_path):
+    html = ["<p>é one</p>\r\n\r\n", "<p>two</p>", "<p>two</p>", None]
+    pages = spark.createDataFrame([(i, f"u{i}", h) for i, h in enumerate(html)], "page_id bigint, url string, html string")
+    rows = {r["page_id"]: r for r in warc.read_warc(spark, warc.write_warc(pages, str(tmp_path / "archives"))).collect()}
+    assert [rows[i]["payload"] for i in (0, 1, 3)] == [(html[i] or "").encode() for i in (0, 1, 3)]
+    assert rows[2]["payload"] is None and rows[2]["refers_to_id"] == rows[1]["record_id"] == "urn:page:1"
+    # Records as another writer would store them, made up for the test.
+    names = [c.split()[0] for c in warc.RECORDS.split(", ")]
+    for name in ("urn:uuid:a", "urn:uuid:b"):
+        whole = (f"WARC/1.0\r\nWARC-Type: conversion\r\nWARC-Record-ID: <{name}>\r\nWARC-Date: 2024-01-01T00:00:00Z\r\n"
+                 "Content-Type: text/plain\r\nContent-Length: 10\r\n\r\none\r\n\r\ntwo\r\n\r\n").encode()
+        row = dict(zip(names, warc.parse_record(whole), strict=True))
+        assert (row["record_id"], row["page_id"], row["payload"], row["problem"]) == (name, None, b"one\r\n\r\ntwo", None)
+
+
 def test_text_counts():
     text = "a b c d e f g h i\nline | one\nline | one\n\n" + "a b c d e f g h\nÉ#!"
     words, lines = WORD.findall(text), [x for x in text.split("\n") if WORD.search(x)]

@@ -39,8 +39,9 @@ CHUNK = 1 << 20
 RECORD_ID = "urn:page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NEEDED = ("WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length")
-RECORDS = ("page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, "
-           "payload_digest string, problem string")
+RECORDS = ("page_id bigint, record_id string, url string, record_type string, refers_to bigint, refers_to_id string, "
+           "payload binary, payload_bytes bigint, payload_digest string, problem string")
+BATCH_BYTES = 1 << 24
 
 
 def digest_of(payload: bytes) -> str:
@@ -111,21 +112,28 @@ def _frames(stream) -> Iterator[bytes | None]:
         yield b"".join(parts)
 
 
-def _number(text: str | None) -> int | None:
-    digits = (text or "").strip("<>").removeprefix(RECORD_ID)
+def _id(text: str | None) -> str | None:
+    return None if text is None else text.strip().removeprefix("<").removesuffix(">")
+
+
+def _number(record_id: str | None) -> int | None:
+    """The page id in a record id that `record` wrote; null for those of other writers."""
+    digits = (record_id or "").removeprefix(RECORD_ID)
     return int(digits) if digits.removeprefix("-").isdigit() else None
 
 
 def parse_record(whole: bytes | None) -> tuple:
     """A row of `RECORDS`; `problem` says what is wrong with a record, or is null."""
     if whole is None:
-        return None, None, None, None, None, None, "damaged frame"
+        return *[None] * RECORDS.count(","), "damaged frame"
     head, _, block = whole.partition(b"\r\n\r\n")
     version, *lines = head.decode(errors="replace").split("\r\n")
     headers = dict(line.split(": ", 1) for line in lines if ": " in line)
     missing = [h for h in NEEDED if h not in headers]
     kind, digest = headers.get("WARC-Type"), headers.get("WARC-Payload-Digest", "").removeprefix("sha1:")
-    http, _, payload = block.removesuffix(b"\r\n\r\n").partition(b"\r\n\r\n")
+    http, payload = b"", block.removesuffix(b"\r\n\r\n")
+    if headers.get("Content-Type", "application/http").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
     said = [line[15:].strip() for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")]
     size = int(said[0]) if said and said[0].isdigit() else None
     problem = None
@@ -137,8 +145,23 @@ def parse_record(whole: bytes | None) -> tuple:
         problem = "wrong length"
     elif kind == "response" and (size != len(payload) or digest_of(payload) != digest):
         problem = "payload differs from its length or digest"
-    return (_number(headers.get("WARC-Record-ID")), headers.get("WARC-Target-URI"), kind, _number(headers.get("WARC-Refers-To")),
-            len(payload) if kind == "response" else size, digest, problem)
+    own, other = _id(headers.get("WARC-Record-ID")), _id(headers.get("WARC-Refers-To"))
+    stored = None if kind == "revisit" else payload
+    return (_number(own), own, headers.get("WARC-Target-URI"), kind, _number(other), other,
+            stored, size if stored is None else len(stored), digest, problem)
+
+
+def _batches(rows: Iterable[tuple], payload: int) -> Iterator[list[tuple]]:
+    """Lists of up to 1000 rows that end once their payloads reach `BATCH_BYTES`."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[payload] or b"")
+        if len(held) == 1000 or size >= BATCH_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 def write_warc(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:00Z", min_bytes: int = 0) -> list[str]:
@@ -184,18 +207,19 @@ def _chained(first: tuple, rest: Iterable[tuple]) -> Iterator[tuple]:
 def read_warc(spark: SparkSession, paths: list[str]) -> DataFrame:
     """A row for each record of the archives, with the columns of `RECORDS`.
 
-    Each archive is read by one task, record by record. Damaged records keep
-    what can be read of them and say in `problem` what is wrong.
+    Each archive is read by one task, record by record. `payload` has the bytes
+    of the page, or of the whole block where a record is not of HTTP; a revisit
+    has none, and `refers_to_id` names the record that does. Damaged records
+    keep what can be read of them and say in `problem` what is wrong.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for batch in batches for p in batch.column(0).to_pylist()):
             files, name = FileSystem.from_uri(path)
             with files.open_input_stream(name, compression=None) as stream:
-                rows = map(parse_record, _frames(stream))
-                while found := list(islice(rows, 1000)):
+                for found in _batches(map(parse_record, _frames(stream)), names.index("payload")):
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names)
     names = [c.split()[0] for c in RECORDS.split(", ")]
-    types = [pa.int64() if c.endswith("bigint") else pa.string() for c in RECORDS.split(", ")]
+    types = [{"bigint": pa.int64(), "binary": pa.binary(), "string": pa.string()}[c.split()[1]] for c in RECORDS.split(", ")]
     listed = spark.createDataFrame([(p,) for p in paths], "path string")
     return listed.repartition(max(1, len(paths)), "path").mapInArrow(read, RECORDS)
 
