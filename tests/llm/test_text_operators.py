@@ -134,6 +134,24 @@ def test_warc_dictionary_and_damage():
     assert warc.parse_record(records[0][0].replace(b"page 0", b"page 9"))[-1] == "payload differs from its length or digest"
 
 
+@pytest.mark.parametrize("chunk", [50, 1 << 20])
+def test_warc_goes_on_after_damage(monkeypatch, chunk):
+    monkeypatch.setattr(warc, "CHUNK", chunk)
+    payloads = [f"page {i} of {i * i}".encode() for i in range(6)]
+    records = [warc.record(i, "u", p, len(p), warc.digest_of(p), None, "2024-01-01T00:00:00Z") for i, p in enumerate(payloads)]
+    out = io.BytesIO()
+    warc.write_archive(((r, None) for r in records), out)
+    frames = [warc.ZSTD_FRAME + f for f in out.getvalue().split(warc.ZSTD_FRAME)[1:]]
+    assert len(frames) == 6
+    # Damage made up for the test: changed content, a lost beginning, a lost end.
+    middle = len(frames[2]) // 2
+    for bad in (frames[2][:middle] + bytes([frames[2][middle] ^ 255]) + frames[2][middle + 1:], b"????" + frames[2][4:], frames[2][:-9]):
+        found = list(warc._frames(io.BytesIO(b"".join([*frames[:2], bad, *frames[3:]]))))
+        assert [f for f in found if f] == records[:2] + records[3:] and found.count(None) == 1
+    found = list(warc._frames(io.BytesIO(b"".join([frames[0], frames[1][:-9], frames[2][:-9], *frames[3:]]))))
+    assert found == [records[0], None, None, *records[3:]]
+
+
 def test_warc_payloads_and_foreign_ids(spark, tmp_path):
     html = ["<p>é one</p>\r\n\r\n", "<p>two</p>", "<p>two</p>", None]
     pages = spark.createDataFrame([(i, f"u{i}", h) for i, h in enumerate(html)], "page_id bigint, url string, html string")

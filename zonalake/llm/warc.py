@@ -87,8 +87,24 @@ def write_archive(records: Iterator[tuple[bytes, bytes | None]], out) -> int:
     return count
 
 
+def _from_next_frame(data: bytes, stream) -> bytes:
+    """What follows from the next frame on, after the damaged one that `data` begins with."""
+    at = data.find(ZSTD_FRAME, 1)
+    while at < 0:
+        more = stream.read(CHUNK)
+        if not more:
+            return b""
+        data = data[-len(ZSTD_FRAME) + 1:] + more
+        at = data.find(ZSTD_FRAME)
+    return data[at:]
+
+
 def _frames(stream) -> Iterator[bytes | None]:
-    """The content of each frame of an archive; None where the rest is damaged."""
+    """The content of each frame of an archive; None for each damaged one.
+
+    What was stored in a damaged frame can look like frames too, so reading
+    goes on at the next frame that begins a record.
+    """
     rest = stream.read(8)
     kept = None
     if len(rest) == 8 and struct.unpack("<I", rest[:4])[0] == DICTIONARY_FRAME:
@@ -96,10 +112,12 @@ def _frames(stream) -> Iterator[bytes | None]:
         kept = zstandard.ZstdCompressionDict(zstandard.decompress(data) if data[:4] == ZSTD_FRAME else data)
         rest = b""
     reader = zstandard.ZstdDecompressor(dict_data=kept)
+    damaged = False
     while rest := rest or stream.read(CHUNK):
-        frame, parts = reader.decompressobj(), []
+        frame, parts, taken = reader.decompressobj(), [], []
         try:
             while rest:
+                taken.append(rest)
                 parts.append(frame.decompress(rest))
                 rest = frame.unused_data if frame.eof else stream.read(CHUNK)
                 if frame.eof:
@@ -108,8 +126,12 @@ def _frames(stream) -> Iterator[bytes | None]:
             parts = None
         if parts is None or not frame.eof:
             yield None
-            return
-        yield b"".join(parts)
+            damaged, rest = True, _from_next_frame(b"".join(taken), stream)
+            continue
+        content = b"".join(parts)
+        if not damaged or content.startswith(b"WARC/"):
+            damaged = False
+            yield content
 
 
 def _id(text: str | None) -> str | None:
