@@ -1,8 +1,9 @@
-"""Remove passages that occur more than once in a corpus, found with suffix trees.
+"""Remove passages that occur more than once in a corpus.
 
 A passage counts as repeated if `WINDOW` words in a row also start elsewhere.
-One suffix tree of the corpus would not fit anywhere, so suffixes are split by
-prefix, and each group of prefixes gets its own subtree:
+These are the nodes at depth `WINDOW` of the corpus's suffix tree. The tree is
+not built, and longest repeats are not listed; its nodes at that depth are
+numbered in groups of suffixes:
 
 * The prefix of a suffix ends with the rarest-looking word run (the one with
   the least hash) of its first `WINDOW` words, so prefixes vary in length and
@@ -11,8 +12,8 @@ prefix, and each group of prefixes gets its own subtree:
 * Runs that occur once cannot lead to a repeat and are dropped by counting.
   Equal slices are settled by counting too; so copies of whole documents cost
   no tree, however many there are.
-* For the others the slices of one run form a subtree. Its nodes at depth
-  `WINDOW` with more than one leaf are the repeats.
+* For the others the windows in the slices of one run are numbered together.
+  Nodes with more than one leaf are the repeats.
 * Where a run has more slices than fit a task, prefixes are lengthened to the
   whole window, and suffixes are grouped by Spark alone.
 """
