@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonalake.functions.grid import LAKE_GRID
+from zonalake.operators.panel_regression import two_way_effect
 from zonalake.operators.sizing import bounded_broadcast
 from zonalake.operators.zones import join_pixel_map
 from zonalake.plans.common import clean_product, pixel_map, table, zones_of
+from zonalake.plans.history import events_in_named_zones
+from zonalake.plans.raster import radiance_panel
 
 
 def flooded_pixel_years(spark: SparkSession, root: str) -> DataFrame:
@@ -94,3 +97,38 @@ def risk_index(spark: SparkSession, root: str) -> DataFrame:
         "unit_id", "unit_kind", "risk",
         F.rank().over(Window.partitionBy("unit_kind").orderBy(F.col("risk").desc())).cast("int").alias("rank"),
     )
+
+
+def flood_light_regression(spark: SparkSession, root: str) -> DataFrame:
+    """How a district's night lights (the log of the median) change with each
+    percent of it that is flooded, net of lasting differences between districts
+    and of nationwide years."""
+    lights = radiance_panel(spark, root).where(F.abs("log1p_median") < float("inf")).select("zone_uid", "year", "log1p_median")
+    panel = lights.join(flood_atlas(spark, root).select("zone_uid", "year", "flooded_pct"), ["zone_uid", "year"])
+    return two_way_effect(panel, "log1p_median", "flooded_pct", "zone_uid", "year").withColumnsRenamed({"units": "zones", "periods": "years"})
+
+
+def rain_before(events: DataFrame, rain: DataFrame, days: int) -> DataFrame:
+    """Rain of a zone on the `days` dates before an event, which starts on `start_date`.
+
+    `events` has `event_id`, `zone_uid`, `start_date`; `rain` has `zone_uid`, `date`, `mm`,
+    one row per zone and date with rain measured. Events are put into the rain series
+    of their zone and look back over it, so no pairs of events and dates are built,
+    and events that overlap see all of their dates. Returns `event_id`, `zone_uid`, `observed_days`,
+    `mean_mm`, `max_mm` and `usual_mm`, the mean over all dates.
+    """
+    day = lambda c: F.unix_date(c).alias("day")
+    series = rain.select("zone_uid", day("date"), "mm", F.lit(None).cast("bigint").alias("event_id"))
+    series = series.unionByName(events.select("zone_uid", day("start_date"), F.lit(None).cast("double").alias("mm"), "event_id"))
+    before = Window.partitionBy("zone_uid").orderBy("day").rangeBetween(-days, -1)
+    found = series.select("event_id", "zone_uid", F.count("mm").over(before).alias("observed_days"), F.avg("mm").over(before).alias("mean_mm"),
+                          F.max("mm").over(before).alias("max_mm"), F.avg("mm").over(Window.partitionBy("zone_uid")).alias("usual_mm"))
+    return found.where(F.col("event_id").isNotNull())
+
+
+def flood_antecedent_rain(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Rain on each district that a flood event names, in the days before it began."""
+    events = events_in_named_zones(table(spark, root, "flood_events"), zones_of(spark, root), ["event_id", "start_date"])
+    pixels = clean_product(spark, root, "rain_daily").select("px", "py", F.to_date("ts").alias("date"), "value")
+    rain = join_pixel_map(pixels, pixel_map(spark, root)).groupBy("zone_uid", "date").agg(F.avg("value").alias("mm"))
+    return rain_before(events, rain, days)

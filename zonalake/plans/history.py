@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from zonalake.functions.text import decade_years, trimmed, year_number
 from zonalake.operators.sizing import bounded_broadcast
 from zonalake.plans.common import table, zones_of
 from zonalake.session import materialize
@@ -18,33 +19,17 @@ from zonalake.session import materialize
 LATEST = 2**31 - 1
 
 
-def _trim(c) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
-
-
-def _year(text) -> Column:
-    """Integer part of a year written as '1974', '1974.0' or ' 1974 '; null otherwise."""
-    digits = F.regexp_extract(_trim(text), r"^(\d+)(\.\d*)?$", 1)
-    return F.nullif(digits, F.lit("")).try_cast("int")
-
-
-def _decade(text) -> tuple[Column, Column]:
-    parts = F.regexp_extract(_trim(text), r"^(\d{4})\s*-\s*(\d{4})$", 1), F.regexp_extract(
-        _trim(text), r"^(\d{4})\s*-\s*(\d{4})$", 2)
-    return (F.nullif(parts[0], F.lit("")).try_cast("int"), F.nullif(parts[1], F.lit("")).try_cast("int"))
-
-
 def new_districts_typed(spark: SparkSession, root: str) -> DataFrame:
     """District creation records: blank rows and the unnamed column dropped,
     text trimmed, years and decades typed."""
     raw = table(spark, root, "new_districts")
     cols = ["state_ut", "decade", "year", "old_districts", "new_district"]
     kept = raw.where(~F.expr(" AND ".join(f"{c} IS NULL" for c in cols)))
-    d_from, d_to = _decade(F.col("decade"))
-    return kept.select(_trim(F.col("state_ut")).alias("state_ut"), d_from.alias("decade_from"),
-                       d_to.alias("decade_to"), _year(F.col("year")).alias("year"),
-                       _trim(F.col("old_districts")).alias("old_districts"),
-                       _trim(F.col("new_district")).alias("new_district"))
+    d_from, d_to = decade_years(F.col("decade"))
+    return kept.select(trimmed(F.col("state_ut")).alias("state_ut"), d_from.alias("decade_from"),
+                       d_to.alias("decade_to"), year_number(F.col("year")).alias("year"),
+                       trimmed(F.col("old_districts")).alias("old_districts"),
+                       trimmed(F.col("new_district")).alias("new_district"))
 
 
 def name_changes_typed(spark: SparkSession, root: str) -> DataFrame:
@@ -53,10 +38,10 @@ def name_changes_typed(spark: SparkSession, root: str) -> DataFrame:
     raw = table(spark, root, "name_changes")
     cols = ["state_ut", "decade", "change_type", "old_name", "new_name"]
     kept = raw.where(~F.expr(" AND ".join(f"{c} IS NULL" for c in cols)))
-    d_from, d_to = _decade(F.col("decade"))
-    return kept.select(_trim(F.col("state_ut")).alias("state_ut"), d_from.alias("decade_from"),
-                       d_to.alias("decade_to"), F.lower(_trim(F.col("change_type"))).alias("change_type"),
-                       _trim(F.col("old_name")).alias("old_name"), _trim(F.col("new_name")).alias("new_name"))
+    d_from, d_to = decade_years(F.col("decade"))
+    return kept.select(trimmed(F.col("state_ut")).alias("state_ut"), d_from.alias("decade_from"),
+                       d_to.alias("decade_to"), F.lower(trimmed(F.col("change_type"))).alias("change_type"),
+                       trimmed(F.col("old_name")).alias("old_name"), trimmed(F.col("new_name")).alias("new_name"))
 
 
 def load_attribute_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -190,7 +175,7 @@ def creation_records(spark: SparkSession, root: str) -> DataFrame:
                       F.aggregate(F.coalesce("_known", F.array().cast("array<struct<neg_len:int,name:string>>")),
                                   start, take).alias("_p"))
     pieces = F.split(F.col("_p.rest"), r"(?i)\s*,\s*(?:and\s+)?|\s+and\s+")
-    rest = F.filter(F.transform(pieces, lambda s: _trim(s)),
+    rest = F.filter(F.transform(pieces, lambda s: trimmed(s)),
                     lambda s: (s != "") & ~F.lower(s).isin("and"))
     rest = F.transform(rest, lambda s: F.regexp_replace(s, r"(?i)^and\s+", ""))
     return parsed.select("state_ut", "skey", "new_district", "ckey", "year",
@@ -272,25 +257,30 @@ def stable_units(spark: SparkSession, root: str) -> DataFrame:
         "state_ut", "district", F.col("label").alias("unit_id"), "size")
 
 
+def events_in_named_zones(events: DataFrame, zones: DataFrame, columns: list[str]) -> DataFrame:
+    """`zone_uid` and `columns` of each event for every zone that its text names, once.
+
+    The prose in `districts` is split on commas and 'and', and names are matched
+    within the event's state, whatever their case.
+    """
+    names = events.where(F.col("districts").isNotNull()).select(
+        *columns, F.lower(trimmed(F.col("state"))).alias("_st"), F.explode(F.split("districts", r"(?i)\s*,\s*(?:and\s+)?|\s+and\s+")).alias("_d"))
+    names = names.select("*", F.lower(trimmed(F.regexp_replace("_d", r"(?i)^and\s+", ""))).alias("_dn")).where(
+        F.col("_dn") != "")
+    named = zones.select("zone_uid", F.lower(trimmed(F.col("zone_name"))).alias("_dn"), F.lower(trimmed(F.col("state_name"))).alias("_st"))
+    return names.join(bounded_broadcast(named), ["_dn", "_st"]).select("zone_uid", *columns).distinct()
+
+
 def events_by_zone_period(spark: SparkSession, root: str) -> DataFrame:
     """Flood events and flooded days per 2011 district, year and cause.
 
-    District prose is split on commas and 'and' and matched by name within
-    the event's state (case-insensitive). Each event is clipped to every
-    calendar year it spans; flooded days are the union of the clipped
-    intervals (gaps-and-islands over a running max), overlaps counted once.
+    Each event is clipped to every calendar year it spans; flooded days are the
+    union of the clipped intervals (gaps-and-islands over a running max),
+    overlaps counted once.
     """
-    ev = table(spark, root, "flood_events").where(
-        F.col("districts").isNotNull() & F.col("end_date").isNotNull() & (F.col("end_date") >= F.col("start_date")))
-    names = ev.select("event_id", "start_date", "end_date", F.lower(_trim(F.col("state"))).alias("_st"),
-                      F.coalesce(F.lower("main_cause"), F.lit("unknown")).alias("cause"),
-                      F.explode(F.split("districts", r"(?i)\s*,\s*(?:and\s+)?|\s+and\s+")).alias("_d"))
-    names = names.select("*", F.lower(_trim(F.regexp_replace("_d", r"(?i)^and\s+", ""))).alias("_dn")).where(
-        F.col("_dn") != "")
-    zones = zones_of(spark, root).select("zone_uid", F.lower(_trim(F.col("zone_name"))).alias("_dn"),
-                                         F.lower(_trim(F.col("state_name"))).alias("_st"))
-    hits = names.join(bounded_broadcast(zones), ["_dn", "_st"]).select("zone_uid", "event_id", "cause", "start_date", "end_date")
-    hits = hits.distinct()
+    ev = table(spark, root, "flood_events").where(F.col("end_date").isNotNull() & (F.col("end_date") >= F.col("start_date")))
+    ev = ev.withColumn("cause", F.coalesce(F.lower("main_cause"), F.lit("unknown")))
+    hits = events_in_named_zones(ev, zones_of(spark, root), ["event_id", "cause", "start_date", "end_date"])
     years = hits.select("*", F.explode(F.sequence(F.year("start_date"), F.year("end_date"))).alias("year"))
     clipped = years.select(
         "zone_uid", "event_id", "cause", F.col("year").cast("int").alias("year"),

@@ -29,10 +29,10 @@ _POINTS = ("Point", "MultiPoint")
 
 def read_topology_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """source, doc: every file under `path` parsed as a topology."""
-    reader = spark.read.option("wholetext", True).option("recursiveFileLookup", True)
+    reader = spark.read.option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    text = reader.text(path).select(F.col("_metadata.file_path").alias("source"), "value")
+    text = reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("source"), "value")
     return text.select("source", F.from_json("value", TOPOLOGY_SCHEMA).alias("doc"))
 
 
