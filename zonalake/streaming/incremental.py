@@ -2,15 +2,19 @@
 
 Both loads read their input table as a stream of files with
 `trigger(availableNow=True)`: a run processes every file not yet recorded in
-the streaming checkpoint and stops. Sinks are written in `foreachBatch` and
-are idempotent: a batch replayed after a failure first anti-joins against
-what the sink already holds, so a restart neither loses nor repeats rows.
+the streaming checkpoint and stops. Sinks are logs that batches append to in
+`foreachBatch`, without reading what is stored, so a batch costs what it brings
+however large the table has grown. Which row of a key counts is decided by the
+reader (`feature_table`, `clean_pixel_table`) and does not depend on the order of
+arrival, so a batch that is replayed after a failure changes nothing. Only the small
+tables of refused rows are looked up before writing, to hold each row once.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+from urllib.parse import unquote, urlsplit
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,23 +38,25 @@ def state_root(spark: SparkSession) -> str:
     return (configured or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
+def _is_file(table: DataFrame, path: str) -> bool:
+    """Whether the table at `path` is one file, in whatever store Spark reads it from."""
+    place = lambda p: unquote(urlsplit(p).path).rstrip("/")
+    return [place(f) for f in table.inputFiles()] == [place(path) if "://" in path else os.path.abspath(path.removeprefix("file:"))]
+
+
 def _stream_source(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
-    schema = spark.read.parquet(path).schema
+    table = spark.read.parquet(path)
     # Spark skips files much older than the newest one seen; deliveries may be of any age.
-    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    local = path[5:] if path.startswith("file:") else path
-    if os.path.isfile(local):
-        folder, name = os.path.split(path.rstrip("/"))
+    if _is_file(table, path):  # streams take folders only
+        folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
 def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    local = path[5:] if path.startswith("file:") else path
-    if "://" not in path and not os.path.exists(local):
-        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
@@ -59,6 +65,13 @@ def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def _append_unseen(rows: DataFrame, path: str, key: str) -> None:
+    """Append the rows whose key the table at `path` does not hold yet, each key once."""
+    stored = _table_or_none(rows.sparkSession, path)
+    fresh = rows if stored is None else rows.join(stored.select(key), key, "left_anti")
+    fresh.dropDuplicates([key]).select(*rows.columns).write.mode("append").parquet(path)
+
+
 def _line_key() -> Column:
     return F.sha2(F.concat_ws("\u0001", F.col("path"), F.col("line_no").cast("string"), F.col("text")), 256)
 
@@ -68,26 +81,18 @@ def load_features_incrementally(spark: SparkSession, source: str, sink: str, che
     """Stream GeoJSON line files into an append-only feature layer.
 
     Each batch keeps the first delivery (smallest line_id) of every (path,
-    line_no, text), drops those that the layer or the rejects already hold
-    with the same or a smaller line_id, and appends accepted lines to
-    `sink/layer` and bad lines to `sink/rejects`. `feature_table` reads the
-    smallest line_id of each line, whatever order the files arrived in.
+    line_no, text) it brings and appends accepted lines to `sink/layer` and bad
+    lines to `sink/rejects`, where each bad line stands once. `feature_table`
+    reads the smallest line_id of each line, whatever order the files arrived in.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         b = batch.where(~F.col("text").rlike(r"^\s*$")).withColumn("_key", _line_key())
         first = b.groupBy("_key").agg(F.min(F.struct("line_id", "path", "line_no", "text")).alias("_r")).select(
             "_key", "_r.*")
-        for part in ("layer", "rejects"):
-            done = _table_or_none(spark, f"{sink}/{part}")
-            if done is not None:
-                stored = done.groupBy("_key").agg(F.min("line_id").alias("_stored"))
-                first = first.join(stored, "_key", "left").where(
-                    F.col("_stored").isNull() | (F.col("line_id") < F.col("_stored"))).drop("_stored")
         parsed = parse_features(first, keep=["_key"]).persist()
         parsed.where(F.col("reason").isNull()).select(*LAYER_COLUMNS, "_key").write.mode("append").parquet(
             f"{sink}/layer")
-        parsed.where(F.col("reason").isNotNull()).select("line_id", "path", "line_no", "reason", "_key").write.mode(
-            "append").parquet(f"{sink}/rejects")
+        _append_unseen(parsed.where(F.col("reason").isNotNull()).select("line_id", "path", "line_no", "reason", "_key"), f"{sink}/rejects", "_key")
         parsed.unpersist()
 
     q = (_stream_source(spark, source, max_files).writeStream.foreachBatch(write_batch)
@@ -100,43 +105,38 @@ def upsert_pixels_incrementally(spark: SparkSession, source: str, sink: str, che
     """Stream raw pixel deliveries into a clean table keyed by
     (product, px, py, ts), applying corrections whatever their arrival order.
 
-    The table is merge-on-read: each batch appends to `sink/clean` only the
-    rows that beat the stored winner of their key (newer ingested_at, then
-    larger obs_id), and `clean_pixel_table` reads the winner per key. An
-    older row arriving late never wins. Off-grid rows go to `sink/quarantine`.
+    The table is merge-on-read: each batch appends the newest row of every key
+    that it brings to `sink/clean`, and `clean_pixel_table` reads the winner of all
+    batches (newest ingested_at, then largest obs_id), so an older row arriving
+    late never wins. Off-grid rows go to `sink/quarantine`, each once.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         on = grid.on_grid()
-        off = batch.where(~on)
-        q = _table_or_none(spark, f"{sink}/quarantine")
-        if q is not None:
-            off = off.join(q.select("obs_id"), "obs_id", "left_anti")
-        off.dropDuplicates(["obs_id"]).write.mode("append").parquet(f"{sink}/quarantine")
+        _append_unseen(batch.where(~on), f"{sink}/quarantine", "obs_id")
         rows = batch.where(on).select(*PIXEL_COLUMNS).withColumn("value", nodata_to_null("value"))
-        best = rows.groupBy("product", "px", "py", "ts").agg(
-            F.max(F.struct("ingested_at", "obs_id", "value")).alias("_b")).select(
-            "product", "px", "py", "ts", F.col("_b.value").alias("value"), F.col("_b.obs_id").alias("obs_id"),
-            F.col("_b.ingested_at").alias("ingested_at"))
-        stored = _table_or_none(spark, f"{sink}/clean")
-        if stored is not None:
-            cur = stored.groupBy("product", "px", "py", "ts").agg(
-                F.max(F.struct("ingested_at", "obs_id")).alias("_cur"))
-            best = best.join(cur, ["product", "px", "py", "ts"], "left").where(
-                F.col("_cur").isNull() | (F.struct("ingested_at", "obs_id") > F.col("_cur"))).drop("_cur")
-        best.write.mode("append").parquet(f"{sink}/clean")
+        _newest(rows).write.mode("append").parquet(f"{sink}/clean")
 
     q = (_stream_source(spark, source, max_files).writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
+def _newest(rows: DataFrame) -> DataFrame:
+    """The row of each product, pixel and time that was delivered last."""
+    best = rows.groupBy("product", "px", "py", "ts").agg(F.max(F.struct("ingested_at", "obs_id", "value")).alias("_b"))
+    return best.select("product", "px", "py", "ts", F.col("_b.value").alias("value"), F.col("_b.obs_id").alias("obs_id"),
+                       F.col("_b.ingested_at").alias("ingested_at"))
+
+
 def clean_pixel_table(spark: SparkSession, sink: str) -> DataFrame:
     """The current row per (product, px, py, ts) of an upserted pixel table."""
-    log = spark.read.parquet(f"{sink}/clean")
-    return log.groupBy("product", "px", "py", "ts").agg(
-        F.max(F.struct("ingested_at", "obs_id", "value")).alias("_b")).select(
-        "product", "px", "py", "ts", F.col("_b.value").alias("value"), F.col("_b.obs_id").alias("obs_id"),
-        F.col("_b.ingested_at").alias("ingested_at"))
+    return _newest(spark.read.parquet(f"{sink}/clean"))
+
+
+def write_compacted_pixels(spark: SparkSession, sink: str, out: str) -> None:
+    """Write the current rows to `out`/clean, a sink without superseded rows. Later loads can
+    go on there with the same streaming checkpoint; the old sink stays as it is."""
+    clean_pixel_table(spark, sink).write.parquet(f"{out}/clean")
 
 
 def feature_table(spark: SparkSession, sink: str) -> DataFrame:
@@ -146,7 +146,7 @@ def feature_table(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def _run_folder(spark: SparkSession, job: str, source: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     return f"{state_root(spark)}/zonalake-{job}-{tag}"
 
 
