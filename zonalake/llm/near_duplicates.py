@@ -25,9 +25,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonalake.llm.components import components
 from zonalake.llm.minhash_signatures import HASHES, KEPT_BITS, band_keys, likeness, low_bits, minima, shingle_set
+from zonalake.llm.records import restored, set_aside
 from zonalake.llm.words import MIX_B, mixed, texts_as_bytes
+from zonalake.operators.components import components
 from zonalake.session import stored
 from zonalake.sources.tables import read_table
 
@@ -199,8 +200,8 @@ def row_name(key: str, text: str) -> Column:
 def without_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
     """`docs` with one document of each group: that with the smallest key, once."""
     keep = (near_duplicates(docs, n, percent, text, key).where(F.col(key).eqNullSafe(F.col("component_id"))).select("near_row").distinct())
-    rows = docs.withColumn("near_row", row_name(key, text)).join(keep, "near_row", "left_semi")
-    return rows.dropDuplicates(["near_row"]).select(*docs.columns)
+    rows = set_aside(docs).withColumn("near_row", row_name(f"record.`{key}`", f"record.`{text}`")).join(keep, "near_row", "left_semi")
+    return rows.dropDuplicates(["near_row"]).select(*restored(docs.columns))
 
 
 def grouped_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonalake.llm.records import restored, set_aside
 from zonalake.llm.words import MIX_A, MIX_B, gram_hashes, mixed, texts_as_bytes, word_hashes
 from zonalake.session import stored
 from zonalake.sources.tables import read_table
@@ -204,7 +205,8 @@ def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     are unchanged, so null stays null; a text may end up empty. Repeated rows
     repeat each other's passages. Columns named like the added ones are replaced.
     """
-    rows = docs.withColumn("row", F.xxhash64(key, text)).withColumnRenamed(text, "text")
+    rows = set_aside(docs, text).select(F.col(text).alias("text"), "record")
+    rows = rows.withColumn("row", F.xxhash64(f"record.`{key}`", "text"))
 
     def cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
         lists = [None if m is None else np.array(m, np.int64) for m in marks.to_pylist()]
@@ -213,10 +215,11 @@ def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()).cast(pa.string()), pa.array(words, pa.int64()), pa.array(removed, pa.int64())],
                                           ["text", "n_words", "n_removed"])
     result: Column = F.arrow_udf(cut, "struct<text:string,n_words:bigint,n_removed:bigint>")("text", "marks")
-    kept = [F.when(F.col("text").isNotNull(), F.col("cut.text")).alias(text) if c == text else F.col(c)
-            for c in docs.columns if c not in ("n_words", "n_removed")]
-    return (rows.join(repeated_windows(rows), "row", "left").withColumn("cut", result)
-            .select(*kept, "cut.n_words", "cut.n_removed"))
+    kept = F.when(F.col("text").isNotNull(), F.col("cut.text"))
+    found = rows.join(repeated_windows(rows.select("row", "text")), "row", "left").withColumn("cut", result)
+    columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    return (found.select(kept.alias("text"), "record", "cut.n_words", "cut.n_removed")
+            .select(*[F.col("text").alias(text) if c == text else restored([c])[0] for c in columns], "n_words", "n_removed"))
 
 
 def cleaned_documents(spark: SparkSession, root: str) -> DataFrame:
