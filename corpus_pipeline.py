@@ -14,6 +14,7 @@ from zonalake.llm.mixing import mix_sources, word_count
 from zonalake.llm.near_duplicates import without_near_duplicates
 from zonalake.llm.packing import pack_documents
 from zonalake.llm.quality_rules import judge_documents, rules_from_labels
+from zonalake.llm.records import restored, set_aside
 from zonalake.llm.repeats import without_repeats
 from zonalake.llm.tokenizer_files import tokenizer_path
 from zonalake.session import stored
@@ -23,7 +24,7 @@ from zonalake.sources.tables import read_table
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the base rules or the rules learned from labels reject."""
     rules = rules_from_labels(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
-    return judge_documents(docs, rules).where("kept").select(*docs.columns)
+    return judge_documents(set_aside(docs, "text"), rules).where("kept").select(*restored(docs.columns, "text"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -33,14 +34,15 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that occur more than once; documents stay, with shorter texts."""
-    cut = without_repeats(docs)
-    return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    cut = without_repeats(set_aside(docs, "doc_id", "text")).select(*restored(docs.columns, "doc_id", "text"))
+    return cut.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
-    sized = docs.withColumn("mix_words", word_count("text"))
-    return mix_sources(sized, "mix_words").withColumn("mix_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    used = ["doc_id", "source", "text"]
+    mixed = mix_sources(set_aside(docs, *used).withColumn("mix_words", word_count("text")), "mix_words")
+    return mixed.withColumn("mix_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select(*restored(docs.columns, *used))
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
