@@ -103,7 +103,7 @@ def catalog_facets(spark: SparkSession, root: str) -> DataFrame:
     return counts.select("category", "datasets", ord_.cast("int").alias("ord"))
 
 
-def search_catalog(spark: SparkSession, root: str, category: str = "all", query: str = "remote sensing") -> DataFrame:
+def search_catalog(spark: SparkSession, root: str, category: str = "all", query: str = "river") -> DataFrame:
     """Datasets in a category (or 'all') whose title or description contains
     the trimmed, lower-cased query as a literal substring."""
     q = query.strip().lower()
