@@ -11,6 +11,8 @@ rounding drops no pair.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,14 +21,14 @@ from zonalake.session import stored
 
 # The smallest cubes have a side of 1 / 2^12 of the radius, about 1.6 km.
 DEPTH = 12
-# Sides shrink by 2^2 in a round; the first round starts above the largest place, 2^13.
+# Sides shrink by 2^2 in a round.
 STEP = 2
 AXES = ("cube_x", "cube_y", "cube_z")
 
 
-def _with_places(rows: DataFrame) -> DataFrame:
+def _with_places(rows: DataFrame, depth: int) -> DataFrame:
     lon, lat = F.radians("x"), F.radians("y")
-    place = lambda c: F.floor((c + 1) * (1 << DEPTH)).cast("int")
+    place = lambda c: F.floor((c + 1) * (1 << depth)).cast("int")
     return rows.withColumns(dict(zip(AXES, (place(F.cos(lat) * F.cos(lon)), place(F.cos(lat) * F.sin(lon)), place(F.sin(lat))))))
 
 
@@ -34,17 +36,25 @@ def _cube(level: int) -> Column:
     return F.struct(*[F.shiftright(a, level).alias(a) for a in AXES])
 
 
-def nearest_targets(points: DataFrame, targets: DataFrame) -> DataFrame:
+def nearest_targets(points: DataFrame, targets: DataFrame, within_km: float | None = None, depth: int = DEPTH) -> DataFrame:
     """`point`, `target`, `km`: the nearest target (haversine) of each point, ties to the smaller one.
 
-    `points` has `point`, `x`, `y` (degrees) and `targets` has `target`, `x`, `y`; ids are unique and
-    coordinates not null. Without targets the result is empty.
+    `points` has `point`, `x`, `y` (degrees) and `targets` has `target`, `x`, `y`; coordinates are not
+    null, and a target may have several places. Points with no target within `within_km` have no row. The
+    smallest cubes have a side of 1 / 2^`depth` of the radius: choose more where points and targets crowd together.
     """
     # Of several targets at one spot only the smallest can be the nearest.
-    targets = stored(_with_places(targets.groupBy("x", "y").agg(F.min("target").alias("target"))), "targets")
-    points = stored(_with_places(points.select("point", "x", "y")), "points")
-    top = DEPTH + STEP
-    pairs = points.select(_cube(top).alias("near")).distinct().withColumn("far", F.col("near"))
+    targets = stored(_with_places(targets.groupBy("x", "y").agg(F.min("target").alias("target")), depth), "targets")
+    points = stored(_with_places(points.select("point", "x", "y"), depth), "points")
+    # At this level all places fall into one cube.
+    top = -(-(depth + 2) // STEP) * STEP
+    around = F.array(F.col("near"))
+    reach = None if within_km is None else within_km / G.EARTH_RADIUS_KM * (1 << depth)
+    if reach is not None:
+        while top > STEP and (1 << top - STEP) >= reach:
+            top -= STEP
+        around = F.array(*[F.struct(*[(F.col(f"near.{a}") + d).alias(a) for a, d in zip(AXES, step)]) for step in product((-1, 0, 1), repeat=3)])
+    pairs = points.select(_cube(top).alias("near")).distinct().withColumn("far", F.explode(around))
     for level in range(top - STEP, -1, -STEP):
         def split(rows: DataFrame, name: str) -> DataFrame:
             return rows.select(_cube(level + STEP).alias(name), _cube(level).alias(f"{name}_part")).distinct()
@@ -53,9 +63,12 @@ def nearest_targets(points: DataFrame, targets: DataFrame) -> DataFrame:
         apart = [F.abs(F.col(f"near.{a}") - F.col(f"far.{a}")).cast("long") for a in AXES]
         least = sum((F.greatest(d - 1, F.lit(0)) * F.greatest(d - 1, F.lit(0)) for d in apart), F.lit(0))
         most = sum(((d + 1) * (d + 1) for d in apart), F.lit(0))
+        if reach is not None:
+            pairs = pairs.where(least <= (reach / (1 << level)) ** 2 * (1 + 1e-9))
         sure = F.min(most).over(Window.partitionBy("near"))
         pairs = pairs.select("near", "far", least.alias("least"), sure.alias("sure")).where("least <= sure").select("near", "far")
     points = points.select("point", F.col("x").alias("px_x"), F.col("y").alias("px_y"), _cube(0).alias("near"))
     found = pairs.join(points, "near").join(targets.select("target", "x", "y", _cube(0).alias("far")), "far")
     km = F.expr(G.haversine_sql("px_x", "px_y", "x", "y"))
-    return found.groupBy("point").agg(F.min(F.struct(km.alias("km"), "target")).alias("best")).select("point", "best.target", "best.km")
+    best = found.groupBy("point").agg(F.min(F.struct(km.alias("km"), "target")).alias("best")).select("point", "best.target", "best.km")
+    return best if within_km is None else best.where(F.col("km") <= within_km)

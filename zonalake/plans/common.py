@@ -30,6 +30,11 @@ def pixel_map(spark: SparkSession, root: str, vintage: int = CURRENT_VINTAGE,
 
 
 def clean_product(spark: SparkSession, root: str, product: str | list[str],
-                  grid: Grid = LAKE_GRID, keep_nodata: bool = False) -> DataFrame:
-    """Cleaned values of one or more products, with the calendar year."""
-    return with_year(clean_pixels(table(spark, root, "pixel_obs"), product, grid, keep_nodata))
+                  grid: Grid = LAKE_GRID, keep_nodata: bool = False, year: int | None = None) -> DataFrame:
+    """Cleaned values of one or more products, with the calendar year; of one
+    `year` only, if given, which the scan then skips the others for."""
+    deliveries = table(spark, root, "pixel_obs")
+    if year is not None:
+        start, end = (F.lit(f"{y}-01-01").cast("timestamp") for y in (year, year + 1))
+        deliveries = deliveries.where((F.col("ts") >= start) & (F.col("ts") < end))
+    return with_year(clean_pixels(deliveries, product, grid, keep_nodata))

@@ -44,7 +44,10 @@ def network_length_by_zone(spark: SparkSession, root: str, cell: float = 0.25) -
     pieces = road_pieces(spark, root)
     pc = pieces.select("*", F.explode(_cells("least(ax, bx)", "least(ay, by)", "greatest(ax, bx)", "greatest(ay, by)",
                                              cell)).alias("_c"))
-    j = pc.join(edges, "_c")
+    # Only border edges whose box meets that of the piece can cross it.
+    j = pc.join(edges, "_c").where(
+        (F.least("x1", "x2") <= F.greatest("ax", "bx")) & (F.greatest("x1", "x2") >= F.least("ax", "bx"))
+        & (F.col("y1") <= F.greatest("ay", "by")) & (F.col("y2") >= F.least("ay", "by")))
     d = (F.col("bx") - F.col("ax")) * (F.col("y2") - F.col("y1")) - (F.col("by") - F.col("ay")) * (F.col("x2") - F.col("x1"))
     t = ((F.col("x1") - F.col("ax")) * (F.col("y2") - F.col("y1")) - (F.col("y1") - F.col("ay")) * (F.col("x2") - F.col("x1"))) / d
     u = ((F.col("x1") - F.col("ax")) * (F.col("by") - F.col("ay")) - (F.col("y1") - F.col("ay")) * (F.col("bx") - F.col("ax"))) / d

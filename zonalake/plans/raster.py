@@ -21,9 +21,9 @@ from zonalake.plans.common import clean_product, pixel_map, table, zones_of
 MICROS_PER_DAY = 86_400_000_000
 
 
-def temporal_composite(spark: SparkSession, root: str, product: str = "ntl_monthly") -> DataFrame:
-    """One exact median per pixel and calendar year of a product's clean values."""
-    clean = clean_product(spark, root, product)
+def temporal_composite(spark: SparkSession, root: str, product: str = "ntl_monthly", year: int | None = None) -> DataFrame:
+    """One exact median per pixel and calendar year (all, or one) of a product's clean values."""
+    clean = clean_product(spark, root, product, year=year)
     return clean.groupBy("px", "py", "year").agg(
         F.median("value").alias("median"), F.count("value").alias("n")
     )
@@ -38,20 +38,20 @@ def zonal_stats(spark: SparkSession, root: str, product: str = "ndvi_16day") ->
     )
 
 
-def annual_pixel_medians(spark: SparkSession, root: str, product: str = "ntl_monthly") -> DataFrame:
+def annual_pixel_medians(spark: SparkSession, root: str, product: str = "ntl_monthly", year: int | None = None) -> DataFrame:
     """px, py, year, value: the annual median of each pixel's clean values."""
-    return temporal_composite(spark, root, product).select("px", "py", "year", F.col("median").alias("value"))
+    return temporal_composite(spark, root, product, year).select("px", "py", "year", F.col("median").alias("value"))
 
 
-def radiance_panel(spark: SparkSession, root: str) -> DataFrame:
-    """Yearly district night-light panel.
+def radiance_panel(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
+    """Yearly district night-light panel, of all years or of one.
 
     Monthly radiance is reduced to an annual median per pixel (a shuffle on
     the pixel), the medians meet the pixel-to-zone map, and the statistics are
     taken per district and year (a shuffle on the zone, after map-side
     partial aggregation).
     """
-    annual = annual_pixel_medians(spark, root, "ntl_monthly")
+    annual = annual_pixel_medians(spark, root, "ntl_monthly", year)
     zoned = join_pixel_map(annual, pixel_map(spark, root))
     stats = zone_year_stats(zoned, ["zone_uid", "year"])
     codes = zones_of(spark, root).select("zone_uid", "zone_code")
@@ -157,7 +157,7 @@ def hierarchy_rollup(spark: SparkSession, root: str, year: int = 2020) -> DataFr
     District totals are computed once, then one ROLLUP produces every level;
     the per-capita ratio is recomputed from the sums at each level.
     """
-    clean = clean_product(spark, root, "ntl_monthly").where(F.col("year") == year).select("px", "py", "value")
+    clean = clean_product(spark, root, "ntl_monthly", year=year).select("px", "py", "value")
     radiance = join_pixel_map(clean, pixel_map(spark, root)).groupBy("zone_uid").agg(F.sum("value").alias("radiance"))
     districts = zones_of(spark, root).select("zone_uid", "state_code", "population").join(radiance, "zone_uid", "left")
     rolled = districts.rollup("state_code", "zone_uid").agg(
@@ -176,7 +176,7 @@ def hierarchy_rollup(spark: SparkSession, root: str, year: int = 2020) -> DataFr
 def link_by_code(spark: SparkSession, root: str, year: int = 2020) -> DataFrame:
     """Full outer join of 2011 districts to that year's panel by census code."""
     left = zones_of(spark, root).select(F.col("zone_code").alias("_lcode"), "zone_uid")
-    right = radiance_panel(spark, root).where(F.col("year") == year).select(
+    right = radiance_panel(spark, root, year).select(
         F.col("zone_code").alias("_rcode"), "mean")
     j = left.join(right, left["_lcode"] == right["_rcode"], "full_outer")
     status = F.when(F.col("_lcode").isNotNull() & F.col("_rcode").isNotNull(), "both").when(
