@@ -83,6 +83,37 @@ def test_fingerprints(spark, docs, no_docs):
     assert fingerprints.with_next(no_docs.select("doc_id", "text"), "doc_id", ["text"], "next").count() == 0
 
 
+def test_simhash_votes():
+    words = "a b a b c a b".split()
+    terms = Counter(zip(["", *words], words))
+    one = lambda w: fingerprints.word_hashes([w.encode()]) if w else fingerprints.START
+    votes = np.zeros(128, int)
+    for (first, second), count in terms.items():
+        term = one(first) * fingerprints.MIX_A + fingerprints.mixed(one(second))
+        bits = np.concatenate([fingerprints.mixed(term), fingerprints.mixed(term * fingerprints.MIX_B + fingerprints.MIX_A)])
+        votes += np.where(np.unpackbits(bits.view(np.uint8)) == 1, 1, -1) * count.bit_length()
+    assert (np.unpackbits(fingerprints.simhash(" ".join(words).encode()).view(np.uint8)) == (votes > 0)).all()
+
+
+def test_fingerprinted_documents(spark, tmp_path):
+    long = " ".join(f"word{i}" for i in range(600))
+    texts = {0: long, 1: long, 2: long.replace("word300 ", "other "), 3: None, 100: "é😀 short", 101: "ab", 200: "", 300: long[:2000]}
+    spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r["doc_id"]: r for r in fingerprints.fingerprinted_documents(spark, str(tmp_path)).collect()}
+    ids, text = sorted(texts), {k: v or "" for k, v in texts.items()}
+    assert sorted(rows) == ids
+    prints = {k: int(r["fingerprint"], 16) for k, r in rows.items()}
+    for doc_id, after in zip(ids, ids[1:] + ids[:1]):
+        row, own = rows[doc_id], text[doc_id]
+        half = len(own) // 2
+        edited = own[:len(own) - half] + text[after][:half]
+        assert (row["n_chars"], row["edited_sha256"]) == (len(own), hashlib.sha256(edited.encode()).hexdigest())
+        assert row["near_next"] == pytest.approx(1 - (prints[doc_id] ^ prints[after]).bit_count() / 128)
+        near = sum((prints[doc_id] ^ prints[other]).bit_count() <= 6 for other in ids if other != doc_id)
+        assert row["n_near"] == (near if doc_id % 100 == 0 else None)
+    assert rows[0]["n_near"] >= 1 and rows[200]["n_near"] == 1
+
+
 def test_token_counts_of_all_prefixes():
     path = tokenizer_path("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
@@ -222,6 +253,17 @@ def test_urls(spark):
     assert (rows[0]["host"], rows[0]["path"], rows[8]["host"], rows[10]["path"]) == ("www.example.com", "/en/a", "", "")
 
 
+def test_urls_by_own_vocabulary(spark):
+    urls = ["http://a.org/Bad", "http://a.org/badly", "http://a.org/x-y", "http://a.org/x-x", "http://a.org/x/y/z", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    judged = lambda **terms: [r["verdict"] == "block" for r in url_filter.filter_urls(pages, [], **terms).orderBy("page_id").collect()]
+    strict, soft = ["BAD", ""], ["x", "y", "z", "bad"]
+    for needed in (2, 3):
+        parts = [set(re.findall("[a-z]+", (u or "").lower())) for u in urls]
+        assert judged(strict=strict, soft=soft, soft_needed=needed) == ["bad" in p or len(p & {"x", "y", "z"}) >= needed for p in parts]
+    assert not any(judged(strict=[], soft=[]))
+
+
 def _groups(rows, n):
     sets = []
     for _, text in rows:

@@ -7,7 +7,9 @@ differ in few bits.
 
 Near fingerprints are found through permuted block tables: two fingerprints
 within `radius` bits agree in all but `radius` of their blocks, so for every
-choice of the remaining blocks there is one table keyed by them.
+choice of the remaining blocks there is one table keyed by them. Bits differ in
+proportion to the angle between two texts' terms: 6 of 128 bits stand for a cosine of
+about 0.99, that is, for copies with a few words changed.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonalake.llm.words import MIX_A, MIX_B, mixed, texts_as_bytes, word_hashes
+from zonalake.operators.sizing import bounded_broadcast
+from zonalake.session import stored
 from zonalake.sources.tables import read_table
 
 BITS = 128
@@ -88,7 +92,8 @@ def near_fingerprints(queries: DataFrame, prints: DataFrame, radius: int = 6, bl
         distinct = side.where(F.col("print").isNotNull()).select(F.col("print").alias(name)).distinct()
         return distinct.withColumn("block_key", F.explode(F.array(*keys)))
     bits = bits_apart(F.col("query"), F.col("match"))
-    return (tables(queries, "query").join(tables(prints, "match"), "block_key").where(bits <= radius)
+    # Few queries are sent to where the tables are made; many are shuffled with them.
+    return (tables(prints, "match").join(bounded_broadcast(tables(queries, "query")), "block_key").where(bits <= radius)
             .select("query", "match", bits.alias("bits")).distinct())
 
 
@@ -119,9 +124,25 @@ def with_next(rows: DataFrame, key: str, columns: list[str], to: str) -> DataFra
             .where("not next_place.guest").drop("next_key", "next_place"))
 
 
+def near_counts(queries: DataFrame, rows: DataFrame, radius: int = 6) -> DataFrame:
+    """`print` and `n_near` for each distinct fingerprint of `queries`: the rows with a
+    fingerprint at most `radius` bits apart, those with the same one included if they are in `rows`.
+
+    Both have a column `print`. Rows are counted per fingerprint before the search, so
+    copies, however many, are searched once.
+    """
+    copies = rows.groupBy("print").agg(F.count("*").alias("n"))
+    found = near_fingerprints(queries, copies, radius)
+    return found.join(copies, found["match"] == copies["print"]).groupBy(F.col("query").alias("print")).agg(F.sum("n").alias("n_near"))
+
+
 def fingerprinted_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every document and of an edited text that ends with the
-    start of the next document, and how near both neighbours are."""
+    start of the next document, and how near both neighbours are.
+
+    Documents with an id divisible by 100 are looked up among all: `n_near` is the number
+    of other documents with nearly the same text; it is null for the rest.
+    """
     docs = (read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
             .withColumn("print", fingerprint("text")))
     size = F.char_length("text")
@@ -129,7 +150,10 @@ def fingerprinted_documents(spark: SparkSession, root: str) -> DataFrame:
     edited = F.concat(F.substring(F.col("text"), F.lit(1), size - half), F.substring(F.col("next.text"), F.lit(1), half))
     rows = with_next(docs, "doc_id", ["text", "print"], "next").withColumn("edited", edited)
     rows = rows.withColumn("edited_print", fingerprint("edited"))
-    return rows.select("doc_id", size.cast("long").alias("n_chars"), F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
-                       as_hex(F.col("print")).alias("fingerprint"), as_hex(F.col("edited_print")).alias("edited_fingerprint"),
-                       likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
-                       likeness(F.col("print"), F.col("next.print")).alias("near_next"))
+    rows = stored(rows.select("doc_id", "print", size.cast("long").alias("n_chars"), F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
+                              as_hex(F.col("print")).alias("fingerprint"), as_hex(F.col("edited_print")).alias("edited_fingerprint"),
+                              likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
+                              likeness(F.col("print"), F.col("next.print")).alias("near_next")), "fingerprints")
+    looked_up = F.col("doc_id") % 100 == 0
+    near = near_counts(rows.where(looked_up), rows).withColumnRenamed("print", "query")
+    return rows.join(near, looked_up & (F.col("print") == F.col("query")), "left").withColumn("n_near", F.col("n_near") - 1).drop("print", "query")

@@ -41,6 +41,8 @@ def _automaton(strict: tuple[str, ...], soft: tuple[str, ...], soft_needed: int)
 
 def term_weight(url: str, strict: tuple[str, ...], soft: tuple[str, ...], soft_needed: int) -> int:
     """Weight of the different terms that stand in the URL as whole words."""
+    if not strict and not soft:
+        return 0
     url = url.lower()
     weights = {}
     for end, (term, weight) in _automaton(strict, soft, soft_needed).iter(url):
@@ -53,7 +55,7 @@ def term_weight(url: str, strict: tuple[str, ...], soft: tuple[str, ...], soft_n
 def has_blocked_terms(url: Column | str, strict: Iterable[str] = STRICT_TERMS, soft: Iterable[str] = SOFT_TERMS,
                       soft_needed: int = 2) -> Column:
     """True where a URL holds a strict term or `soft_needed` different soft ones; false for null."""
-    terms = tuple(strict), tuple(soft), soft_needed
+    terms = *(tuple(t.lower() for t in some if t) for some in (strict, soft)), soft_needed
 
     @F.arrow_udf("boolean")
     def judge(urls: pa.Array) -> pa.Array:
@@ -72,14 +74,18 @@ def url_path(url: str) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s).*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, url: str = "url") -> DataFrame:
+def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, url: str = "url", strict: Iterable[str] = STRICT_TERMS,
+                soft: Iterable[str] = SOFT_TERMS, soft_needed: int = 2) -> DataFrame:
     """Add `host`, `path`, `rule` (null where none fits) and `verdict` (allow or block).
 
+    Without a fitting rule, one `strict` term or `soft_needed` different `soft` ones block. Terms
+    are compared in lower case; a term in both lists is strict, and empty ones count for nothing.
+
     Null, empty and malformed URLs have no host, match no rule and are judged
     by their terms alone. Columns of `pages` with these names are replaced.
     """
     fitting = F.lit(None).cast("string")
-    verdict = F.when(has_blocked_terms(F.col(url)), "block").otherwise("allow")
+    verdict = F.when(has_blocked_terms(F.col(url), strict, soft, soft_needed), "block").otherwise("allow")
     for host, path, says in sorted(rules, key=lambda r: len(r[0] + r[1])):
         fits = ((F.col("host") == host) | F.col("host").endswith("." + host)) & F.col("path").startswith(path)
         fitting = F.when(fits, host + path).otherwise(fitting)
