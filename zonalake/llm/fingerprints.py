@@ -154,6 +154,6 @@ def fingerprinted_documents(spark: SparkSession, root: str) -> DataFrame:
                               as_hex(F.col("print")).alias("fingerprint"), as_hex(F.col("edited_print")).alias("edited_fingerprint"),
                               likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
                               likeness(F.col("print"), F.col("next.print")).alias("near_next")), "fingerprints")
-    looked_up = F.col("doc_id") % 100 == 0
-    near = near_counts(rows.where(looked_up), rows).withColumnRenamed("print", "query")
-    return rows.join(near, looked_up & (F.col("print") == F.col("query")), "left").withColumn("n_near", F.col("n_near") - 1).drop("print", "query")
+    looked_up = F.coalesce(F.col("doc_id") % 100 == 0, F.lit(False))
+    found = rows.where(looked_up).join(near_counts(rows.where(looked_up), rows), "print").withColumn("n_near", F.col("n_near") - 1)
+    return found.drop("print").unionByName(rows.where(~looked_up).drop("print").withColumn("n_near", F.lit(None).cast("long")))
