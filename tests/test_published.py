@@ -36,6 +36,20 @@ def test_manifest_files(spark, small_root, tmp_path):
     assert listed.count() == 0
 
 
+def test_files_of_nested_datasets(spark):
+    docs = spark.createDataFrame([("a/b/metadata.json",), ("a/b/c/d/metadata.json",), ("a/e/metadata.json",)], "path string")
+    paths = ["top.csv", "a/loose.csv", "a/b/metadata.json", "a/b/1.csv", "a/b/c/2.csv", "a/b/c/d/3.csv", "a/b/c/d/x/4.csv", "a/bb/5.csv"]
+    root = make_root(spark, {"manifest_docs": docs, "lake_files": spark.createDataFrame([(p, 7) for p in paths], "path string, bytes long")})
+    files = catalog.inventory_files(spark, root)
+    assert sorted(map(tuple, files.collect())) == [
+        ("a/b", "1.csv", 7), ("a/b", "c/2.csv", 7), ("a/b", "c/d/3.csv", 7), ("a/b", "c/d/x/4.csv", 7),
+        ("a/b/c/d", "3.csv", 7), ("a/b/c/d", "x/4.csv", 7)]
+    # Folders are exploded into their ancestors, each once, and not the files in them.
+    plan = files._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    below = [plan[i + 1] for i, line in enumerate(plan) if "Generate explode" in line]
+    assert below and all("Aggregate [folder" in line for line in below)
+
+
 def test_radiance_files(spark, small_root, tmp_path):
     raster.write_radiance_panel(spark, small_root, f"{tmp_path}/r")
     panel = spark.read.parquet(f"{tmp_path}/r/panel")

@@ -148,17 +148,21 @@ def _not_housekeeping(path_col: str = "path"):
 def dataset_files(spark: SparkSession, root: str, datasets: DataFrame | None = None) -> DataFrame:
     """dataset_path, rel_path, bytes for every lake file under a dataset folder.
 
-    Each file path is exploded into its ancestor folders and equi-joined to
-    the dataset folders, so nested datasets each list the file.
+    Each distinct folder that holds files is exploded into its ancestors and
+    equi-joined to the dataset folders, so nested datasets each list the file.
+    Files then meet the datasets above their own folder: top folders, which
+    are ancestors of every file, never gather the files themselves in one task.
     """
     if datasets is None:
         datasets = table(spark, root, "manifest_docs").select(
             F.regexp_replace("path", "/metadata\\.json$", "").alias("dataset_path"))
-    files = table(spark, root, "lake_files").select("path", "bytes").where(_not_housekeeping())
-    anc = files.select("path", "bytes", F.explode(F.expr(
-        "transform(filter(sequence(1, greatest(size(split(path, '/')) - 1, 1)), _i -> _i < size(split(path, '/'))), "
-        "_i -> array_join(slice(split(path, '/'), 1, _i), '/'))")).alias("dataset_path"))
-    j = anc.join(datasets.distinct(), "dataset_path")
+    own_folder = F.when(F.contains("path", F.lit("/")), F.expr(
+        "substring(path, 1, length(path) - length(substring_index(path, '/', -1)) - 1)"))
+    files = table(spark, root, "lake_files").select("path", "bytes", own_folder.alias("folder")).where(_not_housekeeping())
+    above = files.select("folder").where(F.col("folder").isNotNull()).distinct().select("folder", F.explode(F.expr(
+        "transform(sequence(1, size(split(folder, '/'))), _i -> array_join(slice(split(folder, '/'), 1, _i), '/'))"
+    )).alias("dataset_path")).join(datasets.distinct(), "dataset_path")
+    j = files.join(above, "folder")
     rel = F.expr("substring(path, length(dataset_path) + 2)")
     return j.select("dataset_path", rel.alias("rel_path"), "bytes").where(F.col("rel_path") != "metadata.json")
 
@@ -216,7 +220,7 @@ def resolve_files(spark: SparkSession, root: str, datasets: DataFrame,
                   raw_base_url: str = RAW_BASE_URL, release_download_url: str = RELEASE_DOWNLOAD_URL) -> DataFrame:
     """File entries attached to each dataset by the priority in `file_sources`:
     dataset_path, sort_key, name, format, size (label), storage, download_url."""
-    src = file_sources(spark, root, datasets)
+    src = materialize(file_sources(spark, root, datasets))
     declared = datasets.join(src.where(F.col("source") == "declared").select("dataset_path"), "dataset_path", "left_semi")
     declared = declared.select("dataset_path", "release_tag", F.posexplode("files").alias("pos", "f")).select(
         "dataset_path",
