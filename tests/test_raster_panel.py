@@ -1,3 +1,5 @@
+import re
+
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duck, sql_file
@@ -41,3 +43,18 @@ def test_temporal_composite_even_count_median(spark):
     from zonalake.operators.pixels import clean_pixels
     out = clean_pixels(df, "ntl_monthly").groupBy("px", "py").agg(F.median("value").alias("m"), F.count("*").alias("n")).collect()
     assert len(out) == 1 and out[0]["n"] == 2 and out[0]["m"] == 5.0
+
+
+def test_delivery_audit_deals_rows_out_by_their_number(spark, monkeypatch):
+    from tests.helpers import make_root
+    from zonalake.operators import sizing
+    day = "timestamp'2020-01-01'"
+    rows = spark.range(900).selectExpr(
+        "id AS obs_id", "'T1' AS tile_id", "'ntl_monthly' AS product", "int(id % 300) AS px", "int(id % 300 - 1) AS py", f"{day} AS ts",
+        "IF(id < 3, NULL, IF(id = 3, -9999D, 1D)) AS value", f"IF(id < 5, {day} + INTERVAL 366 DAYS, {day}) AS ingested_at")
+    root = make_root(spark, {"pixel_obs": rows.union(rows.where("obs_id < 10"))})
+    monkeypatch.setattr(sizing.row_partitions, "__defaults__", (10,))
+    audit = raster.delivery_audit(spark, root)
+    assert [tuple(r) for r in audit.collect()] == [("ntl_monthly", "T1", 910, 10, 299, 4, 8, 10)]
+    plan = audit._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"RepartitionByExpression \[.*\], 91\b", plan)

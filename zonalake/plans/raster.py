@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from zonalake.functions.grid import LAKE_GRID
 from zonalake.operators.pixels import NODATA_FILL, valid_value
-from zonalake.operators.sizing import bounded_broadcast
+from zonalake.operators.sizing import bounded_broadcast, row_partitions
 from zonalake.operators.stats import observation_stats, ols_slope, zone_year_stats
 from zonalake.operators.zones import join_pixel_map
 from zonalake.plans.common import clean_product, pixel_map, table, zones_of
@@ -196,17 +196,21 @@ def ndvi_trend(spark: SparkSession, root: str, min_years: int = 3) -> DataFrame:
 def delivery_audit(spark: SparkSession, root: str, late_days: int = 365) -> DataFrame:
     """Data-quality counts of raster deliveries per product and tile.
 
-    Three hash aggregates with map-side combining: per delivered obs_id, per
-    pixel-time key, then per tile. The first two keys are fine-grained, so a
-    metro tile with a large share of rows does not land in one task.
+    Deliveries are dealt out once by pixel and time, then counted per obs_id,
+    per pixel and time, and per tile. These keys are fine-grained, so a metro
+    tile with a large share of rows does not land in one task. Nearly every
+    delivery is a group of its own, so the number of tasks follows the number
+    of rows, which bounds the groups that one task holds.
     """
     obs = table(spark, root, "pixel_obs")
     on_grid = LAKE_GRID.on_grid()
     late = (F.unix_micros("ingested_at") - F.unix_micros("ts")) > F.lit(late_days * MICROS_PER_DAY)
-    per_obs = obs.groupBy("product", "tile_id", "px", "py", "ts", "obs_id").agg(
+    dealt = obs.select("product", "tile_id", "px", "py", "ts", "obs_id", valid_value("value").alias("valid"), late.alias("late"))
+    dealt = dealt.repartition(row_partitions(obs), "product", "tile_id", "px", "py", "ts")
+    per_obs = dealt.groupBy("product", "tile_id", "px", "py", "ts", "obs_id").agg(
         F.count("*").alias("n"),
-        F.count_if(~valid_value("value")).alias("nodata"),
-        F.count_if(late).alias("late"),
+        F.count_if(~F.col("valid")).alias("nodata"),
+        F.count_if("late").alias("late"),
     )
     per_key = per_obs.groupBy("product", "tile_id", "px", "py", "ts").agg(
         F.sum("n").alias("n"), F.count("*").alias("ids"),
