@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from zonalake.llm import fingerprints, mixing, near_duplicates, packing, quality_rules, repeats, sharding, token_counts, url_filter, warc
@@ -114,6 +115,13 @@ def test_fingerprinted_documents(spark, tmp_path):
     assert rows[0]["n_near"] >= 1 and rows[200]["n_near"] == 1
 
 
+def test_texts_travel_compressed(spark):
+    texts = [None, "", "é😀 short", "one line of many\n" * 900]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, text string").select("id", F.octet_length("text").alias("n"), fingerprints.packed("text").alias("data"))
+    found = rows.select("id", F.length("data").alias("size"), fingerprints.unpacked("data", "n").alias("text")).orderBy("id").collect()
+    assert [r["text"] for r in found] == texts and found[3]["size"] < 200
+
+
 def test_token_counts_of_all_prefixes():
     path = tokenizer_path("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)

@@ -62,6 +62,23 @@ def fingerprint(text: Column | str) -> Column:
     return F.arrow_udf(_fingerprints, "struct<a:bigint,b:bigint>")(text)
 
 
+def packed(text: Column | str) -> Column:
+    """A text compressed for a shuffle, which takes far less than the codec of whole shuffle blocks leaves."""
+    def pack(texts: pa.Array) -> pa.Array:
+        codec = pa.Codec("zstd", compression_level=3)
+        return pa.array([None if t is None else codec.compress(t, asbytes=True) for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
+    return F.arrow_udf(pack, "binary")(text)
+
+
+def unpacked(data: Column | str, n_bytes: Column | str) -> Column:
+    """The text of `n_bytes` bytes that `packed` compressed."""
+    def unpack(found: pa.Array, sizes: pa.Array) -> pa.Array:
+        codec = pa.Codec("zstd")
+        texts = [None if d is None else codec.decompress(d, n, asbytes=True) for d, n in zip(found.to_pylist(), sizes.to_pylist())]
+        return pa.array(texts, pa.binary()).cast(pa.string())
+    return F.arrow_udf(unpack, "string")(data, n_bytes)
+
+
 def as_hex(print_: Column) -> Column:
     """A fingerprint as 32 lower-case hexadecimal digits."""
     return F.lower(F.concat(*[F.lpad(F.hex(print_[half]), 16, "0") for half in ("a", "b")]))
@@ -144,11 +161,12 @@ def fingerprinted_documents(spark: SparkSession, root: str) -> DataFrame:
     of other documents with nearly the same text; it is null for the rest.
     """
     docs = (read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-            .withColumn("print", fingerprint("text")))
+            .select("doc_id", fingerprint("text").alias("print"), packed("text").alias("packed"), F.octet_length("text").alias("n_bytes")))
     size = F.char_length("text")
     half = F.floor(size / 2).cast("int")
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), size - half), F.substring(F.col("next.text"), F.lit(1), half))
-    rows = with_next(docs, "doc_id", ["text", "print"], "next").withColumn("edited", edited)
+    edited = F.concat(F.substring(F.col("text"), F.lit(1), size - half), F.substring(F.col("next_text"), F.lit(1), half))
+    rows = with_next(docs, "doc_id", ["packed", "n_bytes", "print"], "next")
+    rows = rows.withColumns({"text": unpacked("packed", "n_bytes"), "next_text": unpacked("next.packed", "next.n_bytes")}).withColumn("edited", edited)
     rows = rows.withColumn("edited_print", fingerprint("edited"))
     rows = stored(rows.select("doc_id", "print", size.cast("long").alias("n_chars"), F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"),
                               as_hex(F.col("print")).alias("fingerprint"), as_hex(F.col("edited_print")).alias("edited_fingerprint"),
