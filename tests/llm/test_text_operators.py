@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from zonalake.llm import fingerprints, mixing, near_duplicates, packing, quality_rules, repeats, sharding, token_counts, url_filter, warc
-from zonalake.llm.tokenizer_files import tokenizer_path
+from zonalake.llm.tokenizer_files import ALPHABET, PRINTED, byte_symbols, tokenizer_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -122,6 +122,26 @@ def test_texts_travel_compressed(spark):
     assert [r["text"] for r in found] == texts and found[3]["size"] < 200
 
 
+def test_token_counts_try_few_tokens():
+    class Tried(set):
+        n = 0
+
+        def __contains__(self, token):
+            self.n += 1
+            return super().__contains__(token)
+    with open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8") as file:
+        counter = token_counts.PrefixCounter(file.read())
+    counter.vocabulary = Tried(counter.vocabulary)
+    word = "xqzjvkwq" * 10
+    counter.count(word)
+    assert len(word) <= counter.vocabulary.n <= 3 * len(word)
+
+
+def test_symbols_of_bytes():
+    for text in (*map(chr, range(0x180)), "a b", "é b\n", " plain"):
+        assert byte_symbols(text) == "".join(chr(b if b in PRINTED else ALPHABET[b]) for b in text.encode())
+
+
 def test_token_counts_of_all_prefixes():
     path = tokenizer_path("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)

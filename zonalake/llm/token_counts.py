@@ -29,7 +29,9 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PART = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 BLANKS = re.compile(f"[{SPACE}]+")
 CONTRACTIONS = ("'re", "'ve", "'ll")
-KEPT = 400_000
+KEPT = 800_000
+# Lengths of tokens that may end anywhere; longer ones are listed by their last three symbols.
+SHORT = (2, 1)
 
 
 class PrefixCounter:
@@ -42,7 +44,11 @@ class PrefixCounter:
         added = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self.vocabulary = set(tokenizer.get_vocab(with_added_tokens=False))
-        self.longest = max(map(len, self.vocabulary), default=1)
+        endings: dict[str, set[int]] = {}
+        for token in self.vocabulary:
+            if len(token) > 2:
+                endings.setdefault(token[-3:], set()).add(len(token))
+        self.lengths = {ending: (*sorted(found, reverse=True), *SHORT) for ending, found in endings.items()}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.pieces: dict[str, Sequence[int]] = {}
         self.parts: dict[str, int] = {}
@@ -64,12 +70,12 @@ class PrefixCounter:
         if known is not None:
             return known
         symbols = byte_symbols(piece)
-        vocabulary, pairs, longest = self.vocabulary, self.pairs, self.longest
+        vocabulary, pairs, lengths = self.vocabulary, self.pairs, self.lengths
         last, counts = [""], [0]
         for end in range(1, len(symbols) + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                token = symbols[start:end]
-                if token in vocabulary:
+            for length in lengths.get(symbols[end - 3:end], SHORT) if end > 2 else SHORT:
+                start = end - length
+                if start >= 0 and (token := symbols[start:end]) in vocabulary:
                     follows = pairs.get((last[start], token))
                     if follows or follows is None and self._follows(last[start], token):
                         last.append(token)
@@ -114,7 +120,8 @@ class PrefixCounter:
     def _parts(self, text: str) -> list[tuple[str, int]]:
         """Parts of a text with their token counts; special tokens count 1."""
         if self.special is None or "<" not in text:
-            return [(p, self._tokens(p)) for p in PART.findall(text)]
+            known = self.parts.get
+            return [(p, known(p) or self._tokens(p)) for p in PART.findall(text)]
         return [(p, n) for i, piece in enumerate(self.special.split(text))
                 for p, n in ([(piece, 1)] if i % 2 else [(p, self._tokens(p)) for p in PART.findall(piece)])]
 

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 # Byte-level vocabularies write a byte as the character of that number where this prints, and else from 256 on.
 PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
 ALPHABET = {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*PRINTED}))}
+BLANK = chr(ALPHABET[ord(" ")])
 # Below this character it is beyond doubt which ones are letters, and none is composed of others.
 LATIN_END = "\u0250"
 
@@ -22,12 +23,14 @@ _loaded: dict[tuple[str, int], Any] = {}
 
 def byte_symbols(text: str) -> str:
     """A text in the alphabet of byte-level vocabularies, one character per byte."""
+    if text.isascii() and text.isprintable():  # of these bytes, all but the blank stand for themselves
+        return text.replace(" ", BLANK)
     return text.encode().decode("latin-1").translate(ALPHABET)
 
 
 def is_latin_word(text: str) -> bool:
     """Whether a text consists of Latin letters only."""
-    return text.isalpha() and max(text) < LATIN_END
+    return text.isalpha() and (text.isascii() or max(text) < LATIN_END)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
