@@ -137,6 +137,15 @@ def test_token_counts_try_few_tokens():
     assert len(word) <= counter.vocabulary.n <= 3 * len(word)
 
 
+def test_known_words_are_kept():
+    with open(tokenizer_path("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    first = encoder.encode(pa.array(["some words"]))[0].tolist()
+    number = encoder["words"]
+    encoder.update((str(i), number) for i in range(500_000))
+    assert encoder.encode(pa.array(["some words"]))[0].tolist() == first and len(encoder) > 500_000
+
+
 def test_symbols_of_bytes():
     for text in (*map(chr, range(0x180)), "a b", "é b\n", " plain"):
         assert byte_symbols(text) == "".join(chr(b if b in PRINTED else ALPHABET[b]) for b in text.encode())
