@@ -137,6 +137,35 @@ def test_token_counts_try_few_tokens():
     assert len(word) <= counter.vocabulary.n <= 3 * len(word)
 
 
+def test_words_share_the_counts_of_their_beginning():
+    class Tried(set):
+        n = 0
+
+        def __contains__(self, token):
+            self.n += 1
+            return super().__contains__(token)
+    with open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8") as file:
+        counter = token_counts.PrefixCounter(file.read())
+    counter.vocabulary = Tried(counter.vocabulary)
+    beginning = "xqzjvkwq" * 10
+    counter.count(" ".join(beginning + letter for letter in "abcdefghijklmnopqrstuvwxyz"))
+    assert counter.vocabulary.n <= 6 * len(beginning)
+
+
+def test_token_counts_of_many_texts(monkeypatch):
+    path = tokenizer_path("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        counter = token_counts.PrefixCounter(file.read())
+    count = lambda text: len(library.encode(text, add_special_tokens=False).ids)
+    texts = ["", "we're we've we'd", "nation national nationally nationale", "a<|endoftext|> b", "naïve naïveté 日本 日本語", "", "x" * 300 + " " + "x" * 290, "nation, nations. \n\n we'll"]
+    want = [(count(t), max(q for q in range(len(t) + 1) if count(t[:q]) <= 5)) for t in texts]
+    for gathered, kept in ((token_counts.GATHERED, token_counts.KEPT), (3, 4), (1, 1)):
+        monkeypatch.setattr(token_counts, "GATHERED", gathered)
+        monkeypatch.setattr(token_counts, "KEPT", kept)
+        assert [*counter.count_and_fit_all(texts, 5)] == want
+
+
 def test_known_words_are_kept():
     with open(tokenizer_path("word_bpe_49k.json"), encoding="utf-8") as file:
         encoder = packing.WordEncoder(file.read())
