@@ -93,6 +93,41 @@ def test_nearest_targets_anywhere(spark):
     assert nearest_targets(rows(points, "point"), rows([], "target")).count() == 0
 
 
+def test_nearest_targets_within_a_limit(spark):
+    random = np.random.default_rng(9)
+    # A dense town, its surroundings, both sides of the date line and a pole; two points have the same id, two have none.
+    town = lambda n: list(zip(random.normal(77.6, 0.01, n), random.normal(13, 0.01, n)))
+    wide = lambda n: list(zip(random.uniform(77.4, 77.8, n), random.uniform(12.8, 13.2, n)))
+    far = [(179.99, 10.0), (-179.99, 10.0), (50.0, 89.99), (-130.0, 89.99), (30.0, -60.0)]
+    points = [(i, float(x), float(y)) for i, (x, y) in enumerate(town(200) + wide(200) + far)]
+    points += [(7, 77.45, 13.15), (None, 77.6, 13.0), (None, 77.45, 12.85)]
+    sites = [(i, float(x), float(y)) for i, (x, y) in enumerate(town(3000) + wide(100) + far[:1] + far[2:3])]
+    # Another target at the spot of the first, and one that is found only by its second place.
+    sites += [(-1, *sites[0][1:]), (5000, 0.0, 0.0), (5000, 30.0, -60.03)]
+
+    def km(a, b):
+        (x0, y0), (x1, y1) = (np.radians(p[1:]) for p in (a, b))
+        return 2 * 6371.0088 * math.asin(min(1, math.sqrt(math.sin((y1 - y0) / 2) ** 2 + math.cos(y0) * math.cos(y1) * math.sin((x1 - x0) / 2) ** 2)))
+    want = {}
+    for p in points:
+        best = min((round(km(p, s), 9), s[0]) for s in sites)
+        if best[0] <= 5:
+            want[p[0]] = min(best, want.get(p[0], best))
+    rows = lambda some, name: spark.createDataFrame(some, f"{name} bigint, x double, y double")
+    near = nearest_targets(rows(points, "point"), rows(sites, "target"), 5.0, depth=18)
+    got = near.collect()
+    assert len(got) == len(want) and {r.point: r.target for r in got} == {p: t for p, (_, t) in want.items()}
+    assert all(r.km == pytest.approx(want[r.point][0], abs=1e-6) for r in got)
+    assert nearest_targets(rows(points, "point"), rows([], "target"), 5.0).count() == 0
+    assert nearest_targets(rows([], "point"), rows(sites, "target"), 5.0).count() == 0
+
+
+def test_limited_search_joins_once_where_targets_are_few(spark):
+    rows = lambda name: spark.range(100).selectExpr(f"id {name}", "id / 10 x", "id / 20 y")
+    plan = nearest_targets(rows("point"), rows("target"), 5.0)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
+
+
 def test_catchments(spark):
     people = spark.createDataFrame([(0, 0, 10.0), (1, 0, 30.0), (100, 0, 0.0)], "px int, py int, people double")
     x = lambda px: 68 + (px + 0.5) * 0.05
