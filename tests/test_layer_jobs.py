@@ -88,6 +88,12 @@ def test_nearest_roads(spark, lake):
     assert _rows(features.facility_access_by_zone(spark, lake), 2) == {(1, "clinic"): (2, 1, 0.5), (2, "school"): (1, 0, 0.0)}
 
 
+@pytest.mark.parametrize("job", [features.nearest_features, features.facility_access_by_zone])
+def test_facilities_are_parsed_once(spark, lake, job):
+    # The result joins the parsed facilities to what was found for them, and does not read the lines again.
+    assert not [f for f in job(spark, lake).inputFiles() if "feature_lines" in f]
+
+
 def test_buildings(spark, lake):
     got = _rows(features.building_density_by_zone(spark, lake))
     assert got == {1: (2, 0.5, pytest.approx(2 / _box_km2(70, 10, 2))), 2: (1, 0.9, pytest.approx(1 / (_box_km2(72, 10, 2) - _box_km2(73, 11, 0.5))))}
